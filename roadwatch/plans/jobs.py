@@ -321,3 +321,49 @@ def backfill_manifest(spark: SparkSession, data_dir: str, periods=DEFAULT_PERIOD
     messages = mf.build_manifest(catalogue.filter(F.col("period").isin(list(periods))))
     publish(messages, log or TableLog(run_folder(spark, "backfill") + "/log"))
     return messages.drop("value")
+
+
+# ---------------------------------------------------------------- streaming
+
+def follow_manifest_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Follow the camera topics until caught up; return every message emitted."""
+    from roadwatch.sources.message_log import stream_messages
+    from roadwatch.streaming import manifest_stream as ms
+
+    root = root or run_folder(spark, "manifest_stream")
+    q = ms.follow_manifest(stream_messages(spark, _log(data_dir)), f"{root}/messages", f"{root}/checkpoint")
+    q.awaitTermination()
+    return ms.read_output(spark, f"{root}/messages")
+
+
+def stream_pending_videos(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Incrementally list ready videos, each once; return those emitted."""
+    from roadwatch.sources.message_log import stream_messages
+    from roadwatch.streaming import manifest_stream as ms
+
+    root = root or run_folder(spark, "pending_stream")
+    q = ms.pending_video_stream(stream_messages(spark, _log(data_dir)), f"{root}/pending", f"{root}/checkpoint")
+    q.awaitTermination()
+    return ms.read_output(spark, f"{root}/pending")
+
+
+def streaming_traffic_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Keep the traffic summary current as detection files arrive; return it."""
+    from roadwatch.sources.files import stream_parquet
+    from roadwatch.streaming import incremental as inc
+
+    root = root or run_folder(spark, "summary_stream")
+    det = stream_parquet(spark, table_path(data_dir, "detections"))
+    inc.stream_traffic_summary(det, root, f"{root}/checkpoint").awaitTermination()
+    return inc.read_summary(spark, root)
+
+
+def stream_frame_records_to_detections(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store detections with motion as frame records arrive; return the store."""
+    from roadwatch.sources.files import stream_parquet
+    from roadwatch.streaming import incremental as inc
+
+    root = root or run_folder(spark, "detections_stream")
+    frames = stream_parquet(spark, table_path(data_dir, "frame_records"))
+    inc.stream_frame_records_to_store(frames, root, f"{root}/checkpoint").awaitTermination()
+    return inc.read_detections(spark, root)
