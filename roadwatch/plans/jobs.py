@@ -367,3 +367,27 @@ def stream_frame_records_to_detections(spark: SparkSession, data_dir: str, root:
     frames = stream_parquet(spark, table_path(data_dir, "frame_records"))
     inc.stream_frame_records_to_store(frames, root, f"{root}/checkpoint").awaitTermination()
     return inc.read_detections(spark, root)
+
+
+# ------------------------------------------------------------ tracking, runs
+
+def track_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track ids for the raw detector boxes, ignoring any id the model gave."""
+    from roadwatch.operators import tracking
+
+    boxes = shape.normalize_raw_boxes(read_table(spark, data_dir, "raw_boxes"), read_table(spark, data_dir, "classes"))
+    return tracking.track_objects(boxes)
+
+
+def daily_checks_then_summary(spark: SparkSession, data_dir: str, day: str | None = None,
+                              run_ts: _dt.datetime | None = None, allow_failed: bool = False,
+                              out_root: str | None = None, sink=None) -> DataFrame:
+    """Checks, report, then the day's summary only when validation passed."""
+    from roadwatch.plans import daily
+
+    det = _det(spark, data_dir)
+    root = out_root or run_folder(spark, "daily_checks")
+    return daily.daily_checks_then_summary(
+        det, _day(det, day), run_ts or _now(), root,
+        sink or ParquetTable(f"{root}/traffic_summary"), allow_failed,
+    )
