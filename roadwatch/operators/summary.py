@@ -124,3 +124,29 @@ def class_frequency(det: DataFrame) -> DataFrame:
     )
     day = Window.partitionBy("date")
     return counts.withColumn("proportion", F.col("rows") / F.sum("rows").over(day))
+
+
+def camera_daily_trend(det: DataFrame, periods=DEFAULT_PERIODS,
+                       divisor: float = DEFAULT_VELOCITY_DIVISOR) -> DataFrame:
+    """Per camera, class and day: vehicles, observations and mean speed, with
+    the change in vehicles since the camera's previous day with that class.
+
+    Vehicles are distinct tracks of the day (a track belongs to one video).
+    Speed is the magnitude of the per-observation velocity.  Days are ordered
+    as calendar dates; the day-over-day window runs over the small daily table.
+    """
+    from pyspark.sql import Window
+
+    m = track_motion(filter_periods(det, periods), divisor)
+    speed = F.sqrt(F.col("x_velocity") * F.col("x_velocity") + F.col("y_velocity") * F.col("y_velocity"))
+    daily = m.groupBy("camera", "class_name", "date").agg(
+        F.count_distinct("video_id", "track_id").alias("vehicles"),
+        F.count(F.lit(1)).alias("observations"),
+        F.avg(speed).alias("mean_speed"),
+    )
+    w = Window.partitionBy("camera", "class_name").orderBy(F.try_to_date(F.col("date"), "dd-MM-yyyy"), "date")
+    prev = F.lag("vehicles").over(w)
+    return daily.select(
+        "camera", "class_name", "date", "vehicles", "observations", "mean_speed",
+        prev.alias("previous_vehicles"), (F.col("vehicles") - prev).alias("vehicle_change"),
+    )

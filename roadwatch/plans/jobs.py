@@ -391,3 +391,15 @@ def daily_checks_then_summary(spark: SparkSession, data_dir: str, day: str | Non
         det, _day(det, day), run_ts or _now(), root,
         sink or ParquetTable(f"{root}/traffic_summary"), allow_failed,
     )
+
+
+# ------------------------------------------------------------ added reports
+
+def stale_announcements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Videos announced as ready that have no stored detections yet."""
+    return mf.stale_announcements(read_messages(spark, _log(data_dir)), _det(spark, data_dir))
+
+
+def camera_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per camera, class and day: vehicles, observations, speed and change."""
+    return summary.camera_daily_trend(_det(spark, data_dir))
