@@ -23,6 +23,9 @@ from roadwatch.schemas import STORED_DETECTIONS_SCHEMA
 # Order of observations within a track, after frame_id.
 TIE_ORDER = ["x_min", "y_min", "x_max", "y_max", "confiance", "class_name"]
 TRACK_ORDER = ["frame_id", *TIE_ORDER]
+# The inference time breaks the remaining ties, so that only exact copies are
+# interchangeable and a recomputed task (after a lost executor) gives the same rows.
+WINDOW_ORDER = [*TRACK_ORDER, "timestamp"]
 
 # Frames per window chunk.
 DEFAULT_FRAME_CHUNK = 2048
@@ -63,7 +66,8 @@ def with_motion(tracked: DataFrame, divisor: float = DEFAULT_VELOCITY_DIVISOR,
         F.lag(F.lit(True)).over(by_chunk).alias("_has_prev"),
     ).filter(F.col("_has_prev"))
 
-    within = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in TRACK_ORDER])
+    order = [c for c in WINDOW_ORDER if c in base.columns]
+    within = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     stepped = (
         base.withColumn("_pcx", F.lag("_cx").over(within))
         .withColumn("_pcy", F.lag("_cy").over(within))

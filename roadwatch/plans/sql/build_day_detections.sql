@@ -22,7 +22,8 @@ WITH e AS (
   FROM t
   WINDOW w AS (PARTITION BY video_id, track_id
                ORDER BY frame_id NULLS FIRST, x_min NULLS FIRST, y_min NULLS FIRST, x_max NULLS FIRST,
-                        y_max NULLS FIRST, confiance NULLS FIRST, class_name NULLS FIRST)
+                        y_max NULLS FIRST, confiance NULLS FIRST, class_name NULLS FIRST,
+                        timestamp NULLS FIRST)
 ), d AS (
   SELECT *, CASE WHEN pcx IS NOT NULL THEN cx - pcx ELSE 0.0 END AS x_delta,
             CASE WHEN pcy IS NOT NULL THEN cy - pcy ELSE 0.0 END AS y_delta
