@@ -38,11 +38,13 @@ def _step(cur, prev):
 
 
 def with_motion(tracked: DataFrame, divisor: float = DEFAULT_VELOCITY_DIVISOR,
-                frame_chunk: int = DEFAULT_FRAME_CHUNK) -> DataFrame:
+                frame_chunk: int = DEFAULT_FRAME_CHUNK, frame_flag: bool = False) -> DataFrame:
     """Add ``x_delta, y_delta, x_velocity, y_velocity`` to tracked rows.
 
     ``tracked`` must already hold only tracked rows with a bigint track id.
-    The first row of a track has a zero delta; frame gaps are ignored.
+    The first row of a track has a zero delta; frame gaps are ignored.  With
+    ``frame_flag`` a boolean ``new_frame`` marks the first row of each frame of
+    a track, so distinct frames can be summed without a distinct aggregation.
     """
     cols = tracked.columns
     base = (
@@ -71,6 +73,7 @@ def with_motion(tracked: DataFrame, divisor: float = DEFAULT_VELOCITY_DIVISOR,
     stepped = (
         base.withColumn("_pcx", F.lag("_cx").over(within))
         .withColumn("_pcy", F.lag("_cy").over(within))
+        .withColumn("_pframe", F.lag("frame_id").over(within))
         .withColumn("_first", F.row_number().over(within) == 1)
         .join(carry, keys, "left")
     )
@@ -79,12 +82,18 @@ def with_motion(tracked: DataFrame, divisor: float = DEFAULT_VELOCITY_DIVISOR,
         _step(F.col("_cx"), F.col("_pcx")))
     y_delta = F.when(first_in_chunk, _step(F.col("_cy"), F.col("_bcy"))).otherwise(
         _step(F.col("_cy"), F.col("_pcy")))
+    extra = []
+    if frame_flag:
+        # Chunks split tracks between frames, so a chunk's first row starts a frame.
+        new_frame = first_in_chunk | ~F.col("frame_id").eqNullSafe(F.col("_pframe"))
+        extra.append(new_frame.alias("new_frame"))
     return stepped.select(
         *cols,
         x_delta.alias("x_delta"),
         y_delta.alias("y_delta"),
         velocity(x_delta, divisor).alias("x_velocity"),
         velocity(y_delta, divisor).alias("y_velocity"),
+        *extra,
     )
 
 
@@ -104,16 +113,17 @@ def stored_layout(motion: DataFrame) -> DataFrame:
     return motion.select(*stored_layout_columns())
 
 
-def track_profiles(det: DataFrame, divisor: float = DEFAULT_VELOCITY_DIVISOR) -> DataFrame:
+def track_profiles(det: DataFrame, divisor: float = DEFAULT_VELOCITY_DIVISOR,
+                   frame_chunk: int = DEFAULT_FRAME_CHUNK) -> DataFrame:
     """One row per track: classes, frame span, observations, missed frames,
     net centre shift and mean velocity."""
-    m = track_motion(det, divisor)
+    m = with_motion(tracked_detections(det), divisor, frame_chunk, frame_flag=True)
     return m.groupBy(*_TRACK).agg(
         F.array_sort(F.collect_set("class_name")).alias("classes"),
         F.min("frame_id").alias("first_frame"),
         F.max("frame_id").alias("last_frame"),
         F.count(F.lit(1)).alias("observations"),
-        F.count_distinct("frame_id").alias("_frames"),
+        F.count_if("new_frame").alias("_frames"),
         F.sum("x_delta").alias("x_shift"),
         F.sum("y_delta").alias("y_shift"),
     ).select(

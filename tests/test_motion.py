@@ -145,3 +145,19 @@ def test_deltas_telescope(spark, sf0001):
     )
     bad = per.filter(F.abs(F.col("s") - (F.col("last") - F.col("first"))) > 1e-6).count()
     assert bad == 0
+
+
+@pytest.mark.parametrize("chunk", [1, 4])
+def test_track_profiles_do_not_depend_on_chunk(spark, chunk):
+    from tests.compare import spark_rows
+
+    det = spark.createDataFrame(_random_rows(seed=11 + chunk), RAW_DETECTIONS_SCHEMA)
+    a = motion.track_profiles(det, frame_chunk=chunk)
+    b = motion.track_profiles(det, frame_chunk=1 << 20)
+    assert spark_rows(a) == spark_rows(b)
+    missed = {(r.video_id, r.track_id): r.missed_frames for r in a.collect()}
+    pdf = pd.DataFrame(_random_rows(seed=11 + chunk), columns=RAW_DETECTIONS_SCHEMA.fieldNames())
+    pdf = pdf[pdf.track_id.notna()]
+    for (vid, tid), g in pdf.groupby(["video_id", "track_id"]):
+        span = g.frame_id.max() - g.frame_id.min() + 1
+        assert missed[(vid, int(tid))] == span - g.frame_id.nunique()
