@@ -5,8 +5,6 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
-import pytest
-from pyspark.sql import functions as F
 
 from roadwatch.operators import manifest as mf
 from roadwatch.operators import summary
@@ -18,10 +16,10 @@ from roadwatch.streaming import manifest_stream as ms
 from tests.compare import spark_rows
 
 
-def _split(src: str, dest: str, parts: int, order, key: str | None = None):
-    """Split a table into ``parts`` files written in the given order.  With
-    ``key`` rows are dealt by a hash of that column, so later frames of a
-    track can arrive before earlier ones."""
+def _split(src: str, dest: str, parts: int, order):
+    """Split a table into ``parts`` files, dealing rows round-robin by a
+    stride so that later frames of a track can arrive before earlier ones;
+    the files are named in the given bucket order."""
     t = pq.read_table(src)
     os.makedirs(dest, exist_ok=True)
     n = t.num_rows
@@ -37,7 +35,7 @@ def _split(src: str, dest: str, parts: int, order, key: str | None = None):
     return paths
 
 
-def _feed(src, dest, parts, order, upto):
+def _feed(src, dest, upto):
     """Copy the first ``upto`` split files into the stream's input folder."""
     os.makedirs(dest, exist_ok=True)
     for p in sorted(os.listdir(src))[:upto]:
@@ -53,7 +51,7 @@ def test_summary_stream_equals_batch_after_restarts(spark, sf001, scratch):
     root, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
     schema = spark.read.parquet(f"{sf001}/detections.parquet").schema
     for upto in (2, 3, 5):  # three runs; each restart resumes from the checkpoint
-        _feed(staged, src, 5, None, upto)
+        _feed(staged, src, upto)
         det = stream_parquet(spark, src, schema=schema, max_files_per_trigger=1)
         inc.stream_traffic_summary(det, root, ckpt).awaitTermination()
     got = inc.read_summary(spark, root)
@@ -71,7 +69,7 @@ def test_detection_stream_equals_batch(spark, sf001, scratch):
     src, root, ckpt = f"{scratch}/incoming", f"{scratch}/out", f"{scratch}/ckpt"
     schema = spark.read.parquet(f"{sf001}/frame_records.parquet").schema
     for upto in (1, 4):
-        _feed(staged, src, 4, None, upto)
+        _feed(staged, src, upto)
         frames = stream_parquet(spark, src, schema=schema, max_files_per_trigger=2)
         inc.stream_frame_records_to_store(frames, root, ckpt).awaitTermination()
     got = inc.read_detections(spark, root)
@@ -84,7 +82,7 @@ def test_manifest_follow_resumes_without_repeats(spark, sf001, scratch):
     _split(f"{sf001}/manifest_log.parquet", staged, 3, [0, 1, 2])
     src, out, ckpt = f"{scratch}/log", f"{scratch}/out", f"{scratch}/ckpt"
     for upto in (1, 3):
-        _feed(staged, src, 3, None, upto)
+        _feed(staged, src, upto)
         ms.follow_manifest(stream_messages(spark, TableLog(src)), out, ckpt).awaitTermination()
     got = ms.read_output(spark, out)
     assert got.count() == got.select("topic", "partition", "offset").distinct().count()
@@ -97,7 +95,7 @@ def test_pending_stream_emits_each_video_once(spark, sf001, scratch):
     _split(f"{sf001}/manifest_log.parquet", staged, 3, [2, 0, 1])
     src, out, ckpt = f"{scratch}/log", f"{scratch}/out", f"{scratch}/ckpt"
     for upto in (1, 2, 3):
-        _feed(staged, src, 3, None, upto)
+        _feed(staged, src, upto)
         ms.pending_video_stream(stream_messages(spark, TableLog(src)), out, ckpt).awaitTermination()
     got = ms.read_output(spark, out)
     expected = jobs.pending_videos(spark, sf001, snapshot_root=f"{scratch}/snap")
