@@ -3,8 +3,8 @@
 Order within a video: frame, then track id and the box fields ascending
 (nulls first, NaN above numbers).  The top-n previews filter on a
 ``row_number`` so Spark limits each group before the shuffle
-(``WindowGroupLimit``); the full numbering counts rows per frame chunk first
-so a large video is numbered by many tasks.
+(``WindowGroupLimit``); the full numbering counts rows per frame first, so a
+video with very many rows is numbered by as many tasks as it has frames.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from roadwatch.operators.detections import tracked_detections
 FRAME_ORDER = ["frame_id", "track_id", "x_min", "y_min", "x_max", "y_max", "confiance", "class_name"]
 PREVIEW_COLUMNS = ["video_id", "position", "frame_id", "track_id", "class_name"]
 
-DEFAULT_FRAME_CHUNK = 2048
+# Frames per numbering partition; 1 keys the numbering on (video, frame).
+DEFAULT_FRAME_CHUNK = 1
 
 
 def _asc(cols):
@@ -28,8 +29,9 @@ def frame_ordered_positions(tracked: DataFrame, frame_chunk: int = DEFAULT_FRAME
     """Number rows of each video 1, 2, ... in frame order.
 
     Rows are counted per (video, frame chunk) with map-side partial counts;
-    a running sum over that small table gives each chunk's offset, and a
-    ``row_number`` within the chunk completes the position.
+    a running sum over that table (one row per frame of a video at most)
+    gives each chunk's offset, and a ``row_number`` within the chunk
+    completes the position.
     """
     base = tracked.withColumn("_chunk", F.floor(F.col("frame_id") / F.lit(frame_chunk)))
     counts = base.groupBy("video_id", "_chunk").agg(F.count(F.lit(1)).alias("_n"))
