@@ -32,3 +32,9 @@ def stream_parquet(spark: SparkSession, path: str, schema=None, max_files_per_tr
         parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(path)
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """The fully qualified form of ``path`` (as listings report it), e.g. ``file:/x``."""
+    fs, p = _fs_path(spark, path)
+    return fs.makeQualified(p).toString()
