@@ -76,12 +76,22 @@ def presence_by_day(det: DataFrame, cameras=DEFAULT_CAMERAS, periods=DEFAULT_PER
     )
 
 
-def presence(day_rows: DataFrame, cameras=DEFAULT_CAMERAS, periods=DEFAULT_PERIODS) -> DataFrame:
-    """Presence status of one day's rows (one row)."""
+def presence(day_rows: DataFrame, cameras=DEFAULT_CAMERAS, periods=DEFAULT_PERIODS,
+             fail_empty: str | None = None) -> DataFrame:
+    """Presence status of one day's rows (one row).
+
+    With ``fail_empty`` (a description of the day) the query fails when there
+    are no rows; the check is part of the same aggregation, so the rows are
+    read once.
+    """
     agg = day_rows.agg(*_presence_columns(cameras, periods))
-    return _presence_status(agg, cameras, periods).select(
+    out = _presence_status(agg, cameras, periods).select(
         "status", "rows", "cameras", "periods", "missing_cameras", "missing_periods"
     )
+    if fail_empty is not None:
+        message = F.lit(f"no stored detections for {fail_empty}")
+        out = out.withColumn("status", F.when(F.col("rows") == 0, F.raise_error(message)).otherwise(F.col("status")))
+    return out
 
 
 def schema_differences(actual: T.StructType, expected: T.StructType = MOTION_DAY_SCHEMA) -> list[tuple]:

@@ -170,7 +170,8 @@ def aggregate_day_traffic(spark: SparkSession, data_dir: str, day: str | None =
 def check_day_presence(spark: SparkSession, data_dir: str, day: str | None = None,
                        cameras=DEFAULT_CAMERAS, periods=DEFAULT_PERIODS) -> DataFrame:
     det = _det(spark, data_dir)
-    return quality.presence(store.read_day(det, _day(det, day)), cameras, periods)
+    d = _day(det, day)
+    return quality.presence(det.filter(F.col("date") == F.lit(d)), cameras, periods, fail_empty=f"day {d}")
 
 
 def validate_day_detections(spark: SparkSession, data_dir: str, day: str | None = None,

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from roadwatch.operators import quality
-from roadwatch.plans import daily
+from roadwatch.plans import daily, jobs
 from roadwatch.schemas import RAW_DETECTIONS_SCHEMA
 from roadwatch.sources import detection_store as store
 from roadwatch.sources.sinks import ParquetTable
@@ -82,10 +84,10 @@ def test_empty_day_is_an_error(spark):
 
 def test_failed_validation_blocks_summary(spark, scratch):
     det = _full(spark).union(_df(spark, [_row(camera="camera9")]))
-    out = daily.daily_checks_then_summary(det, DAY, __import__("datetime").datetime(2025, 5, 20), scratch,
+    out = daily.daily_checks_then_summary(det, DAY, dt.datetime(2025, 5, 20), scratch,
                                           ParquetTable(f"{scratch}/summary"))
     assert out.count() == 0
-    out = daily.daily_checks_then_summary(det, DAY, __import__("datetime").datetime(2025, 5, 20), scratch,
+    out = daily.daily_checks_then_summary(det, DAY, dt.datetime(2025, 5, 20), scratch,
                                           ParquetTable(f"{scratch}/summary"), allow_failed=True)
     assert out.count() == 5
     report = spark.read.text(f"{scratch}/reports/date={DAY}/data_quality_report.txt").collect()
@@ -109,3 +111,10 @@ def test_class_shares_sum_to_one(spark, sf0001):
     det = spark.read.parquet(f"{sf0001}/detections.parquet")
     sums = class_frequency(det).groupBy("date").agg(F.sum("proportion").alias("s")).collect()
     assert all(abs(r.s - 1.0) < 1e-12 for r in sums)
+
+
+def test_presence_of_an_absent_day_fails_in_one_pass(spark, sf0001):
+    det = spark.read.parquet(f"{sf0001}/detections.parquet")
+    with pytest.raises(Exception, match="no stored detections"):
+        jobs.check_day_presence(spark, sf0001, day="01-01-1999").collect()
+    assert quality.presence(det, fail_empty="all").first().rows == det.count()
