@@ -74,3 +74,15 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(out)
     _SHIPPED.add(key)
+
+
+def materialize(df, job: str):
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    Used after expensive steps (inference, tracking) whose output feeds several
+    branches: the step runs once, and the returned DataFrame's lineage starts
+    at the written table, so a lost executor never reruns the step.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
