@@ -40,10 +40,38 @@ def _stage(batch: DataFrame, staging: str, batch_id: int) -> None:
     )
 
 
+# Largest number of touched videos turned into a partition filter.
+MAX_PRUNED_KEYS = 2_000
+
+
+def _any(terms):
+    """OR of ``terms`` as a balanced tree (shallow even for many terms)."""
+    if not terms:
+        return F.lit(False)
+    while len(terms) > 1:
+        terms = [terms[i] | terms[i + 1] if i + 1 < len(terms) else terms[i] for i in range(0, len(terms), 2)]
+    return terms[0]
+
+
 def _touched(spark: SparkSession, batch: DataFrame, staging: str) -> DataFrame:
+    """Every staged row of the videos (partition values) the batch touched.
+
+    The touched keys are few per micro-batch; up to ``MAX_PRUNED_KEYS`` of
+    them become a literal filter on the partition columns, so only those
+    videos' folders are listed and read.  Beyond that, a semi join does the
+    selection while reading all staged folders.
+    """
     keys = batch.select(*PARTITION_COLUMNS).distinct()
     staged = store.read_store(spark, staging).drop(_BATCH)
-    # Semi join on the partition columns: only the touched videos' folders are read.
+    few = keys.limit(MAX_PRUNED_KEYS + 1).collect()
+    if len(few) <= MAX_PRUNED_KEYS:
+        terms = []
+        for k in few:
+            match = F.lit(True)
+            for c in PARTITION_COLUMNS:
+                match = match & F.col(c).eqNullSafe(F.lit(k[c]))
+            terms.append(match)
+        return staged.filter(_any(terms))
     return staged.join(keys, [staged[c].eqNullSafe(keys[c]) for c in PARTITION_COLUMNS], "left_semi")
 
 
