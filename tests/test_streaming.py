@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from roadwatch.operators import manifest as mf
 from roadwatch.operators import summary
@@ -100,3 +101,15 @@ def test_pending_stream_emits_each_video_once(spark, sf001, scratch):
     got = ms.read_output(spark, out)
     expected = jobs.pending_videos(spark, sf001, snapshot_root=f"{scratch}/snap")
     assert spark_rows(got) == spark_rows(expected)
+
+
+def test_recompute_reads_only_touched_videos(spark, sf0001, scratch):
+    det = spark.read.parquet(f"{sf0001}/detections.parquet")
+    inc._stage(det, f"{scratch}/staging", 0)
+    vid = det.select("video_id").first().video_id
+    batch = det.filter(F.col("video_id") == vid)
+    touched = inc._touched(spark, batch, f"{scratch}/staging")
+    plan = touched._jdf.queryExecution().executedPlan().toString()
+    staging_scan = [line for line in plan.split("\n") if "staging" in line][0]
+    assert "PartitionFilters: [(date" in staging_scan
+    assert touched.count() == det.filter(F.col("video_id") == vid).count()
