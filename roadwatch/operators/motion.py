@@ -117,7 +117,8 @@ def track_profiles(det: DataFrame, divisor: float = DEFAULT_VELOCITY_DIVISOR,
                    frame_chunk: int = DEFAULT_FRAME_CHUNK) -> DataFrame:
     """One row per track: classes, frame span, observations, missed frames,
     net centre shift and mean velocity."""
-    m = with_motion(tracked_detections(det), divisor, frame_chunk, frame_flag=True)
+    # Profiles are aggregates: the inference time (a tie-break only) is not read.
+    m = with_motion(tracked_detections(det.drop("timestamp")), divisor, frame_chunk, frame_flag=True)
     return m.groupBy(*_TRACK).agg(
         F.array_sort(F.collect_set("class_name")).alias("classes"),
         F.min("frame_id").alias("first_frame"),

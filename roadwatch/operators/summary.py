@@ -26,6 +26,16 @@ from roadwatch.operators.motion import track_motion
 from roadwatch.schemas import DEFAULT_PERIODS, SUMMARY_KEYS
 
 
+def _for_aggregates(det: DataFrame) -> DataFrame:
+    """Drop the inference time before motion feeds an aggregate.
+
+    The time only breaks ties between rows equal in every other order key;
+    such rows fall in the same group, so aggregates do not depend on it, and
+    the scan need not read it.
+    """
+    return det.drop("timestamp")
+
+
 def filter_periods(det: DataFrame, periods=DEFAULT_PERIODS) -> DataFrame:
     """Keep the allowed periods; other periods vanish silently."""
     return det.filter(F.col("period").isin(list(periods)))
@@ -60,7 +70,7 @@ def traffic_summary(det: DataFrame, periods=DEFAULT_PERIODS,
     periods (a period is part of its video), so the filter is pushed to the
     scan without changing any track.
     """
-    return summarize_motion(track_motion(filter_periods(det, periods), divisor), divisor)
+    return summarize_motion(track_motion(_for_aggregates(filter_periods(det, periods)), divisor), divisor)
 
 
 def stamp_run(df: DataFrame, run_ts=None, column: str = "timestamp") -> DataFrame:
@@ -83,7 +93,7 @@ def velocity_quantiles(det: DataFrame, periods=DEFAULT_PERIODS,
                        divisor: float = DEFAULT_VELOCITY_DIVISOR, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of horizontal velocity per
     summary group, from mergeable quantile sketches."""
-    m = track_motion(filter_periods(det, periods), divisor)
+    m = track_motion(_for_aggregates(filter_periods(det, periods)), divisor)
     q = F.percentile_approx("x_velocity", [0.5, 0.9], accuracy)
     return m.groupBy(*SUMMARY_KEYS).agg(F.count(F.lit(1)).alias("rows"), q.alias("_q")).select(
         *SUMMARY_KEYS, "rows",
@@ -137,7 +147,7 @@ def camera_daily_trend(det: DataFrame, periods=DEFAULT_PERIODS,
     """
     from pyspark.sql import Window
 
-    m = track_motion(filter_periods(det, periods), divisor)
+    m = track_motion(_for_aggregates(filter_periods(det, periods)), divisor)
     speed = F.sqrt(F.col("x_velocity") * F.col("x_velocity") + F.col("y_velocity") * F.col("y_velocity"))
     daily = m.groupBy("camera", "class_name", "date").agg(
         F.count_distinct("video_id", "track_id").alias("vehicles"),
