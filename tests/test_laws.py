@@ -11,6 +11,7 @@ from roadwatch.operators import summary
 from roadwatch.schemas import RAW_DETECTIONS_SCHEMA
 from tests.compare import spark_rows
 
+# Rows generated here are made up for the tests.
 coord = st.sampled_from([0.0, 0.25, 10.5, 100.0, 479.75])
 row = st.tuples(
     st.sampled_from(["camera1_01-01-2026_09:00_10:00", "north_gate_2_01-01-2026_10:00_11:00"]),

@@ -15,7 +15,7 @@ from roadwatch.schemas import RAW_DETECTIONS_SCHEMA
 
 VID = "camera1_19-05-2025_09:00_10:00"
 
-# Hand-computed case: (frame, track, class, x_min, y_min, x_max, y_max).
+# Hand-computed case, made up for the test: (frame, track, class, x_min, y_min, x_max, y_max).
 GOLDEN = [
     (0, 1, "car", 0, 0, 20, 20), (1, 1, "car", 30, 0, 50, 20), (3, 1, "car", 90, 30, 110, 50),
     (1, 2, "car", 200, 100, 220, 120), (2, 2, "car", 170, 100, 190, 120),
@@ -75,7 +75,7 @@ def test_other_periods_are_dropped(spark):
 
 
 def _random_rows(seed: int, n: int = 400):
-    """Random dirty rows: frame gaps, repeats, second boxes, NaN confidence,
+    """Made-up random dirty rows: frame gaps, repeats, second boxes, NaN confidence,
     null classes, a track spread over many frames, untracked rows."""
     rnd = random.Random(seed)
     rows = []

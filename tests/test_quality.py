@@ -16,6 +16,7 @@ from roadwatch.sources.sinks import ParquetTable
 DAY = "19-05-2025"
 
 
+# Detection rows below are made up for the tests.
 def _row(camera="camera1", period="09:00_10:00", track=1.0, cls="car", conf=0.9, frame=0, date=DAY):
     vid = f"{camera}_{date}_{period}"
     return (vid, "t", frame, 1.0, 2.0, 11.0, 12.0, track, conf, cls, date, camera, period)
