@@ -77,6 +77,15 @@ def last_detections(det: DataFrame, n: int = 20) -> DataFrame:
     return _top(tracked_detections(det), order, n)
 
 
-def order_by_frame(det: DataFrame) -> DataFrame:
-    """Lay rows out as stored: by video partition, then frame order within it."""
-    return det.sortWithinPartitions(*_asc(["date", "camera", "period", *FRAME_ORDER]))
+def order_by_frame(det: DataFrame, seed: int | None = None) -> DataFrame:
+    """Lay rows out as stored: by video partition, then frame order within it.
+
+    Inside a frame rows follow track and box order; with ``seed`` they are
+    shuffled instead by a seeded hash of those fields, which is repeatable
+    (a recomputed task lays rows out the same way).
+    """
+    keys = ["date", "camera", "period", "frame_id"]
+    if seed is None:
+        return det.sortWithinPartitions(*_asc(["date", "camera", "period", *FRAME_ORDER]))
+    shuffle = F.xxhash64(F.lit(seed), *[F.col(c) for c in FRAME_ORDER[1:]])
+    return det.sortWithinPartitions(*_asc(keys), shuffle, *_asc(FRAME_ORDER[1:]))

@@ -160,3 +160,13 @@ def camera_daily_trend(det: DataFrame, periods=DEFAULT_PERIODS,
         "camera", "class_name", "date", "vehicles", "observations", "mean_speed",
         prev.alias("previous_vehicles"), (F.col("vehicles") - prev).alias("vehicle_change"),
     )
+
+
+def video_stats(frames: DataFrame, det: DataFrame) -> DataFrame:
+    """Per video: frames decoded (from ``frames``, one row per decoded frame)
+    and detection rows produced; videos without detections get 0 rows."""
+    decoded = frames.groupBy("video_id").agg(F.count_distinct("frame_id").alias("frames"))
+    rows = det.groupBy("video_id").agg(F.count(F.lit(1)).alias("rows"))
+    return decoded.join(rows, "video_id", "left").select(
+        "video_id", "frames", F.coalesce(F.col("rows"), F.lit(0)).alias("rows")
+    )

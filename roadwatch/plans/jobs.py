@@ -23,7 +23,13 @@ from roadwatch.schemas import DEFAULT_CAMERAS, DEFAULT_PERIODS
 from roadwatch.session import run_folder
 from roadwatch.sources import detection_store as store
 from roadwatch.sources.message_log import TableLog, publish, read_messages
-from roadwatch.sources.sinks import ParquetTable, append_rows, overwrite_parquet, write_text_report
+from roadwatch.sources.sinks import (
+    ParquetTable,
+    append_rows,
+    overwrite_parquet,
+    snapshot_work_list,
+    write_text_report,
+)
 from roadwatch.sources.tables import read_table, table_path
 
 # Root of the footage tree as it appears in the listing.
@@ -244,11 +250,8 @@ def pending_videos(spark: SparkSession, data_dir: str, run_day: str | None = Non
                    snapshot_root: str | None = None) -> DataFrame:
     """Distinct ready videos; snapshot them for run day ``run_day`` (yyyy-MM-dd)."""
     pending = mf.pending_videos(mf.parse_manifest(read_messages(spark, _log(data_dir))))
-    if pending.isEmpty():
-        return pending
     root = snapshot_root or run_folder(spark, "metadata")
-    day = run_day or _dt.date.today().isoformat()
-    overwrite_parquet(pending, f"{root}/{day}/kafka_metadata")
+    snapshot_work_list(pending, root, run_day or _dt.date.today().isoformat())
     return pending
 
 

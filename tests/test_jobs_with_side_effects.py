@@ -107,3 +107,23 @@ def test_pending_snapshot_is_written(spark, sf001, scratch):
     pending = jobs.pending_videos(spark, sf001, run_day="2026-05-02", snapshot_root=scratch)
     snap = spark.read.parquet(f"{scratch}/2026-05-02/kafka_metadata")
     assert spark_rows(snap) == spark_rows(pending)
+
+
+def test_video_stats_count_decoded_frames_and_rows(spark):
+    from roadwatch.operators.summary import video_stats
+
+    # Made-up decoded frames and stored rows for two videos, one without rows.
+    frames = spark.createDataFrame([("a", 0), ("a", 1), ("a", 2), ("b", 0)], "video_id string, frame_id int")
+    det = spark.createDataFrame([("a", 0), ("a", 0), ("a", 2)], "video_id string, frame_id int")
+    got = {r.video_id: (r.frames, r.rows) for r in video_stats(frames, det).collect()}
+    assert got == {"a": (3, 3), "b": (1, 0)}
+
+
+def test_no_snapshot_when_nothing_is_pending(spark, scratch):
+    import os
+
+    from roadwatch.sources.sinks import snapshot_work_list
+
+    empty = spark.createDataFrame([], "video_path string, period string, camera string, date string")
+    assert snapshot_work_list(empty, scratch, "2026-05-02") is False
+    assert not os.path.exists(f"{scratch}/2026-05-02")

@@ -111,3 +111,17 @@ def test_large_partitions_split_into_frame_ranges(spark, sf0001, scratch):
     # frame-ordered file; partitions within the budget keep a single file.
     assert any(len(v) > 1 for v in sizes.values())
     assert max(n for v in sizes.values() for _, _, n in v) < rows.count()
+
+
+@pytest.mark.parametrize("seed", [None, 7])
+def test_frame_layout_is_frame_ordered_and_repeatable(spark, sf0001, seed):
+    rows = _store_rows(spark, sf0001).repartition(3, "date", "camera", "period")
+    laid = previews.order_by_frame(rows, seed).select(
+        F.spark_partition_id().alias("p"), "date", "camera", "period", "frame_id", "track_id")
+    first = [tuple(r) for r in laid.collect()]
+    again = [tuple(r) for r in previews.order_by_frame(rows, seed).select(
+        F.spark_partition_id().alias("p"), "date", "camera", "period", "frame_id", "track_id").collect()]
+    assert first == again
+    for p in {r[0] for r in first}:
+        keys = [r[1:5] for r in first if r[0] == p]
+        assert keys == sorted(keys)
