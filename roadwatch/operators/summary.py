@@ -170,3 +170,26 @@ def video_stats(frames: DataFrame, det: DataFrame) -> DataFrame:
     return decoded.join(rows, "video_id", "left").select(
         "video_id", "frames", F.coalesce(F.col("rows"), F.lit(0)).alias("rows")
     )
+
+
+def busiest_periods(det: DataFrame, n: int = 3) -> DataFrame:
+    """Per day, the ``n`` camera periods with the most tracks per frame.
+
+    Over every tracked row (all classes, all periods): vehicles = distinct
+    tracks, frames = distinct frames of the video, density = vehicles per
+    frame.  Ties are ranked by camera, then period.  The ranking window runs
+    over one row per video and keeps the top ``n`` per day, which Spark limits
+    before its shuffle.
+    """
+    from pyspark.sql import Window
+
+    t = det.filter(is_tracked("track_id")).select(
+        "date", "camera", "period", F.col("track_id").cast("bigint").alias("track_id"), "frame_id")
+    per = t.groupBy("date", "camera", "period").agg(
+        F.count_distinct("track_id").alias("vehicle_count"),
+        F.count_distinct("frame_id").alias("frame_count"),
+    ).withColumn("density_score", density_score())
+    w = Window.partitionBy("date").orderBy(
+        F.col("density_score").desc_nulls_last(), F.col("camera").asc_nulls_first(), F.col("period").asc_nulls_first())
+    return per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n).select(
+        "date", "rank", "camera", "period", "vehicle_count", "frame_count", "density_score")

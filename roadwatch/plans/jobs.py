@@ -407,3 +407,8 @@ def stale_announcements(spark: SparkSession, data_dir: str) -> DataFrame:
 def camera_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per camera, class and day: vehicles, observations, speed and change."""
     return summary.camera_daily_trend(_det(spark, data_dir))
+
+
+def busiest_periods(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """Per day, the camera periods with the most tracks per frame."""
+    return summary.busiest_periods(_det(spark, data_dir), n)

@@ -17,7 +17,8 @@ NATIVE_JOBS = [
     "day_cameras_and_periods", "missing_value_counts", "column_profile", "rows_with_missing_values",
     "sample_video_parts", "parse_manifest_messages", "invalid_manifest_messages", "topic_cameras",
     "manifest_camera_mismatches", "manifest_message_counts", "video_catalogue", "camera_coverage_gaps",
-    "unprocessed_videos",
+    "unprocessed_videos", "stale_announcements", "camera_daily_trend", "busiest_periods",
+    "check_day_presence", "validate_day_detections", "read_day_detections",
 ]
 
 
