@@ -57,18 +57,22 @@ def _now() -> _dt.datetime:
 # ---------------------------------------------------------------- detections
 
 def explode_frame_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per box of every frame record, with camera, date and period from the video id."""
     return shape.explode_frame_records(read_table(spark, data_dir, "frame_records"))
 
 
 def nest_boxes_into_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per video frame holding all its detection rows' boxes, sorted."""
     return shape.nest_boxes_into_frames(_det(spark, data_dir))
 
 
 def normalize_raw_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed boxes with track id, confidence and class name from raw detector arrays; malformed boxes are skipped."""
     return shape.normalize_raw_boxes(read_table(spark, data_dir, "raw_boxes"), read_table(spark, data_dir, "classes"))
 
 
 def raw_boxes_to_frame_records(spark: SparkSession, data_dir: str, run_ts: str | None = None) -> DataFrame:
+    """Per-frame records of the valid raw boxes, stamped with the run time."""
     return shape.raw_boxes_to_frame_records(
         read_table(spark, data_dir, "raw_boxes"), read_table(spark, data_dir, "classes"),
         run_ts or shape.run_stamp(),
@@ -76,38 +80,47 @@ def raw_boxes_to_frame_records(spark: SparkSession, data_dir: str, run_ts: str |
 
 
 def tracked_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detections that belong to a track, with whole-number track ids."""
     return shape.tracked_detections(_det(spark, data_dir))
 
 
 def track_motion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tracked detection with its centre displacement and velocity since the track's previous observation."""
     return motion.track_motion(_det(spark, data_dir))
 
 
 def track_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per track: classes, frame span, observations, missed frames, net shift and mean velocity."""
     return motion.track_profiles(_det(spark, data_dir))
 
 
 def duplicate_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks with more than one row in the same frame, and how many distinct boxes those rows hold."""
     return motion.duplicate_detections(_det(spark, data_dir))
 
 
 def frame_ordered_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video's tracked detections numbered in frame order, as laid out in stored files."""
     return previews.frame_ordered_detections(_det(spark, data_dir))
 
 
 def first_detections_per_video(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
+    """The first ``n`` tracked detections of every video in frame order."""
     return previews.first_detections(_det(spark, data_dir), n)
 
 
 def frame_zero_detections(spark: SparkSession, data_dir: str, frame_id: int = 0, n: int = 10) -> DataFrame:
+    """Up to ``n`` tracked detections of one frame (frame 0 by default) of every video."""
     return previews.frame_detections(_det(spark, data_dir), frame_id, n)
 
 
 def last_detections_per_video(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` tracked detections with the highest frame numbers of every video."""
     return previews.last_detections(_det(spark, data_dir), n)
 
 
 def video_id_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored video id split into camera, date, period start and end, read from the right."""
     p = split_video_id("video_id")
     return _det(spark, data_dir).select("video_id").distinct().select(
         "video_id", p["camera"].alias("camera"), p["date"].alias("date"),
@@ -131,6 +144,7 @@ def build_day_detections(spark: SparkSession, data_dir: str, store_root: str | N
 
 
 def read_day_detections(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    """One stored day's detections (the latest day by default); fails when the day is absent."""
     det = _det(spark, data_dir)
     return store.read_day(det, _day(det, day))
 
@@ -138,26 +152,32 @@ def read_day_detections(spark: SparkSession, data_dir: str, day: str | None = No
 # ------------------------------------------------------------------ summary
 
 def traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic summary of every date, camera, period and class: tracks, frames, mean velocities, density, congestion."""
     return summary.traffic_summary(_det(spark, data_dir))
 
 
 def approx_vehicle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct tracks per summary group (within a few percent), for very large days."""
     return summary.approx_vehicle_counts(_det(spark, data_dir))
 
 
 def velocity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of horizontal velocity per summary group."""
     return summary.velocity_quantiles(_det(spark, data_dir))
 
 
 def per_video_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored video: frames with detections, rows, tracked rows and tracks."""
     return summary.per_video_stats(_det(spark, data_dir))
 
 
 def day_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and tracked rows per stored day: the gate before checks and summaries."""
     return summary.day_row_counts(_det(spark, data_dir))
 
 
 def class_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each class's share of a day's detection rows."""
     return summary.class_frequency(_det(spark, data_dir))
 
 
@@ -175,6 +195,7 @@ def aggregate_day_traffic(spark: SparkSession, data_dir: str, day: str | None =
 
 def check_day_presence(spark: SparkSession, data_dir: str, day: str | None = None,
                        cameras=DEFAULT_CAMERAS, periods=DEFAULT_PERIODS) -> DataFrame:
+    """Whether one day (the latest by default) covers the expected cameras and periods; fails on an empty day."""
     det = _det(spark, data_dir)
     d = _day(det, day)
     return quality.presence(det.filter(F.col("date") == F.lit(d)), cameras, periods, fail_empty=f"day {d}")
@@ -205,44 +226,54 @@ def day_quality_report(spark: SparkSession, data_dir: str, day: str | None = Non
 
 
 def presence_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The presence check for every stored day at once."""
     return quality.presence_by_day(_det(spark, data_dir))
 
 
 def validation_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every validation rule for every stored day at once."""
     return quality.validation_by_day(_det(spark, data_dir))
 
 
 def coverage_exceptions_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: expected cameras or periods that are missing, and present values that are not allowed."""
     return quality.coverage_exceptions(_det(spark, data_dir))
 
 
 def day_cameras_and_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct cameras and periods present on each stored day."""
     return quality.day_cameras_and_periods(_det(spark, data_dir))
 
 
 def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, missing values in the columns the checks require."""
     return quality.missing_value_counts(_det(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and column: position, type and present values, with the day's row count."""
     return quality.column_profile(_det(spark, data_dir))
 
 
 def rows_with_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored row with a null, or a NaN in a floating column."""
     return quality.rows_with_missing_values(_det(spark, data_dir))
 
 
 def schema_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the stored columns differ from the day schema the validator expects, position by position."""
     return quality.schema_differences_frame(spark, _det(spark, data_dir))
 
 
 def sample_video_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the sample video id of the quality report and its parts."""
     return quality.sample_video_parts(_det(spark, data_dir))
 
 
 # ----------------------------------------------------------------- manifest
 
 def parse_manifest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every camera-topic message with its six decoded fields; invalid JSON gives nulls."""
     return mf.parse_manifest(read_messages(spark, _log(data_dir)))
 
 
@@ -256,20 +287,24 @@ def pending_videos(spark: SparkSession, data_dir: str, run_day: str | None = Non
 
 
 def invalid_manifest_messages(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Messages with invalid JSON or a missing field, also appended to a quarantine table."""
     bad = mf.invalid_messages(read_messages(spark, _log(data_dir)))
     append_rows(bad, ParquetTable(quarantine or run_folder(spark, "quarantine")))
     return bad
 
 
 def topic_cameras(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic with its camera name and message count."""
     return mf.topic_cameras(read_table(spark, data_dir, "manifest_log"))
 
 
 def manifest_camera_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded messages whose camera field disagrees with their topic's camera."""
     return mf.camera_mismatches(read_messages(spark, _log(data_dir)))
 
 
 def manifest_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per announced path: messages, ready messages and broker time span."""
     return mf.message_counts(read_messages(spark, _log(data_dir)))
 
 
@@ -280,16 +315,19 @@ def _files(spark, data_dir):
 
 
 def video_catalogue(spark: SparkSession, data_dir: str, root: str = DEFAULT_FOOTAGE_ROOT) -> DataFrame:
+    """Every well-named video file of the listing with camera, date, period, video id and size."""
     return cat.video_catalogue(_files(spark, data_dir), root)
 
 
 def camera_coverage_gaps(spark: SparkSession, data_dir: str, root: str = DEFAULT_FOOTAGE_ROOT,
                          first_day: str = DEFAULT_COVERAGE_WINDOW[0],
                          last_day: str = DEFAULT_COVERAGE_WINDOW[1]) -> DataFrame:
+    """Per camera and day of the reporting window: expected periods without a file, and why."""
     return cat.coverage_gaps(_files(spark, data_dir), root, first_day, last_day)
 
 
 def unprocessed_videos(spark: SparkSession, data_dir: str, root: str = DEFAULT_FOOTAGE_ROOT) -> DataFrame:
+    """Catalogued videos with no stored detection yet."""
     return cat.unprocessed_videos(cat.video_catalogue(_files(spark, data_dir), root), _det(spark, data_dir))
 
 
