@@ -40,7 +40,7 @@ def _lits(values):
     return F.array(*[F.lit(v) for v in values])
 
 
-def _presence_columns(cameras, periods):
+def _presence_columns():
     cams = F.array_sort(F.collect_set("camera"))
     pers = F.array_sort(F.collect_set("period"))
     return [
@@ -70,7 +70,7 @@ def presence_by_day(det: DataFrame, cameras=DEFAULT_CAMERAS, periods=DEFAULT_PER
     Distinct cameras and periods are collected per day with partial
     aggregation; a day holds few distinct values whatever its row count.
     """
-    agg = det.groupBy("date").agg(*_presence_columns(cameras, periods))
+    agg = det.groupBy("date").agg(*_presence_columns())
     return _presence_status(agg, cameras, periods).select(
         "date", "status", "rows", "cameras", "periods", "missing_cameras", "missing_periods"
     )
@@ -84,7 +84,7 @@ def presence(day_rows: DataFrame, cameras=DEFAULT_CAMERAS, periods=DEFAULT_PERIO
     are no rows; the check is part of the same aggregation, so the rows are
     read once.
     """
-    agg = day_rows.agg(*_presence_columns(cameras, periods))
+    agg = day_rows.agg(*_presence_columns())
     out = _presence_status(agg, cameras, periods).select(
         "status", "rows", "cameras", "periods", "missing_cameras", "missing_periods"
     )
