@@ -38,13 +38,21 @@ def _step(cur, prev):
 
 
 def with_motion(tracked: DataFrame, divisor: float = DEFAULT_VELOCITY_DIVISOR,
-                frame_chunk: int = DEFAULT_FRAME_CHUNK, frame_flag: bool = False) -> DataFrame:
+                frame_chunk: int = DEFAULT_FRAME_CHUNK, frame_flag: bool = False,
+                weighted: bool = False) -> DataFrame:
     """Add ``x_delta, y_delta, x_velocity, y_velocity`` to tracked rows.
 
     ``tracked`` must already hold only tracked rows with a bigint track id.
     The first row of a track has a zero delta; frame gaps are ignored.  With
     ``frame_flag`` a boolean ``new_frame`` marks the first row of each frame of
     a track, so distinct frames can be summed without a distinct aggregation.
+
+    With ``weighted`` exact copies (rows equal in every column) are collapsed
+    into one row with a count ``weight`` before the window sorts anything:
+    the collapse is a hash aggregation inside the window's own partitions, so
+    a huge group of copies never reaches a sort.  A group's first copy carries
+    the step and the others would carry 0, so sums over the weighted rows and
+    ``sum(weight)`` as the row count equal those over the original rows.
     """
     cols = tracked.columns
     base = (
@@ -53,6 +61,13 @@ def with_motion(tracked: DataFrame, divisor: float = DEFAULT_VELOCITY_DIVISOR,
         .withColumn("_chunk", F.floor(F.col("frame_id") / F.lit(frame_chunk)))
     )
     keys = [*_TRACK, "_chunk"]
+    rows = base
+    if weighted:
+        rows = (
+            base.repartition(*keys)
+            .groupBy(*base.columns)
+            .agg(F.count(F.lit(1)).alias("weight"))
+        )
 
     # Last observation of every chunk, then the previous chunk's last one.
     # The centre of the last row in track order is fixed by the largest
@@ -71,7 +86,7 @@ def with_motion(tracked: DataFrame, divisor: float = DEFAULT_VELOCITY_DIVISOR,
     order = [c for c in WINDOW_ORDER if c in base.columns]
     within = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     stepped = (
-        base.withColumn("_pcx", F.lag("_cx").over(within))
+        rows.withColumn("_pcx", F.lag("_cx").over(within))
         .withColumn("_pcy", F.lag("_cy").over(within))
         .withColumn("_pframe", F.lag("frame_id").over(within))
         .withColumn("_first", F.row_number().over(within) == 1)
@@ -82,7 +97,7 @@ def with_motion(tracked: DataFrame, divisor: float = DEFAULT_VELOCITY_DIVISOR,
         _step(F.col("_cx"), F.col("_pcx")))
     y_delta = F.when(first_in_chunk, _step(F.col("_cy"), F.col("_bcy"))).otherwise(
         _step(F.col("_cy"), F.col("_pcy")))
-    extra = []
+    extra = ["weight"] if weighted else []
     if frame_flag:
         # Chunks split tracks between frames, so a chunk's first row starts a frame.
         new_frame = first_in_chunk | ~F.col("frame_id").eqNullSafe(F.col("_pframe"))
@@ -118,12 +133,13 @@ def track_profiles(det: DataFrame, divisor: float = DEFAULT_VELOCITY_DIVISOR,
     """One row per track: classes, frame span, observations, missed frames,
     net centre shift and mean velocity."""
     # Profiles are aggregates: the inference time (a tie-break only) is not read.
-    m = with_motion(tracked_detections(det.drop("timestamp")), divisor, frame_chunk, frame_flag=True)
+    m = with_motion(tracked_detections(det.drop("timestamp")), divisor, frame_chunk,
+                    frame_flag=True, weighted=True)
     return m.groupBy(*_TRACK).agg(
         F.array_sort(F.collect_set("class_name")).alias("classes"),
         F.min("frame_id").alias("first_frame"),
         F.max("frame_id").alias("last_frame"),
-        F.count(F.lit(1)).alias("observations"),
+        F.sum("weight").alias("observations"),
         F.count_if("new_frame").alias("_frames"),
         F.sum("x_delta").alias("x_shift"),
         F.sum("y_delta").alias("y_shift"),

@@ -22,7 +22,8 @@ from roadwatch.functions.columns import (
     density_score,
     is_tracked,
 )
-from roadwatch.operators.motion import track_motion
+from roadwatch.operators.detections import tracked_detections
+from roadwatch.operators.motion import track_motion, with_motion
 from roadwatch.schemas import DEFAULT_PERIODS, SUMMARY_KEYS
 
 
@@ -43,13 +44,15 @@ def filter_periods(det: DataFrame, periods=DEFAULT_PERIODS) -> DataFrame:
 
 def summarize_motion(motion: DataFrame, divisor: float = DEFAULT_VELOCITY_DIVISOR) -> DataFrame:
     """Aggregate rows with motion into one summary row per date, camera,
-    period and class (a null class is its own group)."""
+    period and class (a null class is its own group).  Rows may carry a
+    ``weight`` (collapsed exact copies); it counts as that many rows."""
+    n = F.sum("weight") if "weight" in motion.columns else F.count(F.lit(1))
     agg = motion.groupBy(*SUMMARY_KEYS).agg(
         F.count_distinct("track_id").alias("vehicle_count"),
         F.count_distinct("frame_id").alias("frame_count"),
         F.sum("x_delta").alias("_sx"),
         F.sum("y_delta").alias("_sy"),
-        F.count(F.lit(1)).alias("_n"),
+        n.alias("_n"),
     )
     avg_x = (F.col("_sx") / F.col("_n") / F.lit(float(divisor))).alias("avg_x_velocity")
     avg_y = (F.col("_sy") / F.col("_n") / F.lit(float(divisor))).alias("avg_y_velocity")
@@ -70,7 +73,8 @@ def traffic_summary(det: DataFrame, periods=DEFAULT_PERIODS,
     periods (a period is part of its video), so the filter is pushed to the
     scan without changing any track.
     """
-    return summarize_motion(track_motion(_for_aggregates(filter_periods(det, periods)), divisor), divisor)
+    rows = tracked_detections(_for_aggregates(filter_periods(det, periods)))
+    return summarize_motion(with_motion(rows, divisor, weighted=True), divisor)
 
 
 def stamp_run(df: DataFrame, run_ts=None, column: str = "timestamp") -> DataFrame:
@@ -147,13 +151,14 @@ def camera_daily_trend(det: DataFrame, periods=DEFAULT_PERIODS,
     """
     from pyspark.sql import Window
 
-    m = track_motion(_for_aggregates(filter_periods(det, periods)), divisor)
+    rows = tracked_detections(_for_aggregates(filter_periods(det, periods)))
+    m = with_motion(rows, divisor, weighted=True)
     speed = F.sqrt(F.col("x_velocity") * F.col("x_velocity") + F.col("y_velocity") * F.col("y_velocity"))
     daily = m.groupBy("camera", "class_name", "date").agg(
         F.count_distinct("video_id", "track_id").alias("vehicles"),
-        F.count(F.lit(1)).alias("observations"),
-        F.avg(speed).alias("mean_speed"),
-    )
+        F.sum("weight").alias("observations"),
+        F.sum(speed).alias("_speed"),
+    ).withColumn("mean_speed", F.col("_speed") / F.col("observations")).drop("_speed")
     w = Window.partitionBy("camera", "class_name").orderBy(F.try_to_date(F.col("date"), "dd-MM-yyyy"), "date")
     prev = F.lag("vehicles").over(w)
     return daily.select(

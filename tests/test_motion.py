@@ -161,3 +161,24 @@ def test_track_profiles_do_not_depend_on_chunk(spark, chunk):
     for (vid, tid), g in pdf.groupby(["video_id", "track_id"]):
         span = g.frame_id.max() - g.frame_id.min() + 1
         assert missed[(vid, int(tid))] == span - g.frame_id.nunique()
+
+
+def test_copies_are_collapsed_without_changing_results(spark):
+    from tests.compare import spark_rows
+
+    # Made-up rows: one box repeated 3,000 times among ordinary rows.
+    rows = _rows(GOLDEN) + _rows([(1, 1, "car", 30, 0, 50, 20)]) * 3000
+    det = spark.createDataFrame(rows, RAW_DETECTIONS_SCHEMA)
+    plain = summary.summarize_motion(motion.track_motion(summary.filter_periods(det)))
+    assert spark_rows(summary.traffic_summary(det)) == spark_rows(plain)
+    prof = {r.track_id: r for r in motion.track_profiles(det).collect()}
+    assert prof[1].observations == 3003 and prof[1].x_shift == 90.0
+    weighted = motion.with_motion(shape_tracked(det), weighted=True)
+    assert weighted.filter(F.col("track_id") == 1).count() == 3
+    assert weighted.agg(F.sum("weight")).first()[0] == det.filter(F.col("track_id").isNotNull() & ~F.isnan("track_id")).count()
+
+
+def shape_tracked(det):
+    from roadwatch.operators.detections import tracked_detections
+
+    return tracked_detections(det)
