@@ -28,22 +28,30 @@ def _asc(cols):
 def frame_ordered_positions(tracked: DataFrame, frame_chunk: int = DEFAULT_FRAME_CHUNK) -> DataFrame:
     """Number rows of each video 1, 2, ... in frame order.
 
-    Rows are counted per (video, frame chunk) with map-side partial counts;
-    a running sum over that table (one row per frame of a video at most)
-    gives each chunk's offset, and a ``row_number`` within the chunk
-    completes the position.
+    Output: the order columns and ``video_id`` with ``position``.  Rows are
+    counted per (video, frame chunk) with map-side partial counts; a running
+    sum over that table (one row per frame of a video at most) gives each
+    chunk's offset.  Inside a chunk, rows equal in every order key are
+    collapsed into one weighted row first (a hash aggregation within the
+    window's partitions), numbered by a running sum of weights, and expanded
+    back into consecutive positions, so a huge group of copies is never sorted.
     """
+    keys = ["video_id", "_chunk"]
     base = tracked.withColumn("_chunk", F.floor(F.col("frame_id") / F.lit(frame_chunk)))
-    counts = base.groupBy("video_id", "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("video_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "video_id", "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    tied = base.repartition(*keys).groupBy(*keys, *FRAME_ORDER).agg(F.count(F.lit(1)).alias("_w"))
+    running = Window.partitionBy(*keys).orderBy(*_asc(FRAME_ORDER)).rowsBetween(Window.unboundedPreceding, 0)
+    numbered = tied.withColumn("_end", F.sum("_w").over(running))
+    first = F.col("_offset") + F.col("_end") - F.col("_w") + 1
+    return (
+        numbered.join(offsets, keys, "inner")
+        .select("video_id", *FRAME_ORDER, first.alias("_first"), "_w")
+        .select("video_id", *FRAME_ORDER,
+                F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_w") - 1)).alias("position"))
+        .withColumn("position", F.col("position").cast("bigint"))
     )
-    within = Window.partitionBy("video_id", "_chunk").orderBy(*_asc(FRAME_ORDER))
-    numbered = base.withColumn("_rn", F.row_number().over(within))
-    return numbered.join(offsets, ["video_id", "_chunk"], "inner").withColumn(
-        "position", (F.col("_offset") + F.col("_rn")).cast("bigint")
-    ).drop("_chunk", "_rn", "_offset")
 
 
 def frame_ordered_detections(det: DataFrame, frame_chunk: int = DEFAULT_FRAME_CHUNK) -> DataFrame:
