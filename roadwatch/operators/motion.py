@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.columns import DEFAULT_VELOCITY_DIVISOR, box_centre, velocity
 from roadwatch.operators.detections import tracked_detections
-from roadwatch.schemas import STORED_DETECTIONS_SCHEMA
+from roadwatch.schemas import MOTION_COLUMNS, STORED_DETECTIONS_SCHEMA
 
 # Order of observations within a track, after frame_id.
 TIE_ORDER = ["x_min", "y_min", "x_max", "y_max", "confiance", "class_name"]
@@ -112,10 +112,38 @@ def with_motion(tracked: DataFrame, divisor: float = DEFAULT_VELOCITY_DIVISOR,
     )
 
 
+def expand_copies(weighted: DataFrame, divisor: float = DEFAULT_VELOCITY_DIVISOR) -> DataFrame:
+    """Turn weighted rows from :func:`with_motion` back into one row per copy.
+
+    The first copy keeps the row's step.  Each later copy follows an identical
+    row, so its step is its centre minus itself: 0.0, or NaN for a NaN centre,
+    and 0.0 when the centre is null.
+    """
+    cols = [c for c in weighted.columns if c not in ("weight", *MOTION_COLUMNS)]
+    k = F.explode(F.sequence(F.lit(1), F.col("weight")))
+    rows = weighted.select("*", k.alias("_copy"))
+
+    def again(lo, hi, delta):
+        c = box_centre(lo, hi)
+        return F.when(F.col("_copy") == 1, F.col(delta)).when(c.isNotNull(), c - c).otherwise(F.lit(0.0))
+
+    xd = again("x_min", "x_max", "x_delta")
+    yd = again("y_min", "y_max", "y_delta")
+    return rows.select(
+        *cols, xd.alias("x_delta"), yd.alias("y_delta"),
+        velocity(xd, divisor).alias("x_velocity"), velocity(yd, divisor).alias("y_velocity"),
+    )
+
+
 def track_motion(det: DataFrame, divisor: float = DEFAULT_VELOCITY_DIVISOR,
                  frame_chunk: int = DEFAULT_FRAME_CHUNK) -> DataFrame:
-    """Tracked detections with centre displacement and velocity per track."""
-    return with_motion(tracked_detections(det), divisor, frame_chunk)
+    """Tracked detections with centre displacement and velocity per track.
+
+    Exact copies are collapsed before the window and expanded after it, so a
+    huge group of repeated rows is never sorted.
+    """
+    weighted = with_motion(tracked_detections(det), divisor, frame_chunk, weighted=True)
+    return expand_copies(weighted, divisor)
 
 
 def stored_layout_columns() -> list[str]:
