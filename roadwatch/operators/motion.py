@@ -135,6 +135,14 @@ def expand_copies(weighted: DataFrame, divisor: float = DEFAULT_VELOCITY_DIVISOR
     )
 
 
+def tracked_with_motion(det: DataFrame, divisor: float = DEFAULT_VELOCITY_DIVISOR,
+                        frame_chunk: int = DEFAULT_FRAME_CHUNK) -> tuple[DataFrame, DataFrame]:
+    """``(tracked rows, their motion rows)``: the first is the cheap input the
+    second is computed from, with the same rows (used to size stored files)."""
+    tracked = tracked_detections(det)
+    return tracked, expand_copies(with_motion(tracked, divisor, frame_chunk, weighted=True), divisor)
+
+
 def track_motion(det: DataFrame, divisor: float = DEFAULT_VELOCITY_DIVISOR,
                  frame_chunk: int = DEFAULT_FRAME_CHUNK) -> DataFrame:
     """Tracked detections with centre displacement and velocity per track.

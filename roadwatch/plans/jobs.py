@@ -131,7 +131,8 @@ def video_id_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_detections_partitioned(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Store the motion rows of the detections table; return them read back."""
     root = store_root or run_folder(spark, "detection_store")
-    store.write_detections(motion.stored_layout(motion.track_motion(_det(spark, data_dir))), root)
+    tracked, moved = motion.tracked_with_motion(_det(spark, data_dir))
+    store.write_detections(motion.stored_layout(moved), root, sizes_from=tracked)
     return store.read_store(spark, root).select(*motion.stored_layout_columns())
 
 
@@ -139,7 +140,8 @@ def build_day_detections(spark: SparkSession, data_dir: str, store_root: str | N
     """Frame records to stored detections with motion; return them read back."""
     root = store_root or run_folder(spark, "detection_store")
     rows = shape.explode_frame_records(read_table(spark, data_dir, "frame_records"))
-    store.write_detections(motion.stored_layout(motion.track_motion(rows)), root)
+    tracked, moved = motion.tracked_with_motion(rows)
+    store.write_detections(motion.stored_layout(moved), root, sizes_from=tracked)
     return store.read_store(spark, root).select(*motion.stored_layout_columns())
 
 

@@ -94,7 +94,8 @@ def detections_batch_writer(spark: SparkSession, staging: str, output: str):
             return
         _stage(rows, staging, batch_id)
         touched = _touched(spark, rows, staging)
-        store.write_detections(motion.stored_layout(motion.track_motion(touched)), output)
+        tracked, moved = motion.tracked_with_motion(touched)
+        store.write_detections(motion.stored_layout(moved), output, sizes_from=tracked)
 
     return handle
 
