@@ -88,3 +88,14 @@ def test_detection_does_not_depend_on_batch_size(spark, videos, batch):
     assert ("cam0_01-01-2026_09:00_10:00", 10) not in got
     box = got[("cam0_01-01-2026_09:00_10:00", 0)][0]
     assert box[:4] == (0.0, 80.0, 60.0, 160.0) and box[5] == 2.0
+
+
+def test_work_list_stays_spread_after_deduplication(spark):
+    # Made-up video ids; de-duplicating first must not collapse the spread.
+    videos = spark.createDataFrame([(f"cam{i}_01-01-2026_09:00_10:00", f"/v/{i}") for i in range(64)] * 2,
+                                   "video_id string, path string").dropDuplicates(["video_id"])
+    spread = vision.spread_videos(videos)
+    cores = spark.sparkContext.defaultParallelism
+    assert spread.rdd.getNumPartitions() == cores
+    used = spread.groupBy(F.spark_partition_id()).count().count()
+    assert used > 1
