@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import byte_bpe, credentials, fingerprints, licenses, personal_data, quality, url_rules
+from roadwatch.llm import (
+    byte_bpe,
+    credentials,
+    fingerprints,
+    licenses,
+    line_dedup,
+    near_duplicates,
+    personal_data,
+    quality,
+    source_mix,
+    url_rules,
+)
 from roadwatch.llm.spans import count_kind, span_text
 from roadwatch.session import ship_package
 from roadwatch.sources.tables import read_table
@@ -92,3 +103,20 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         span_text(F.col("secrets"), "start", "rank").alias("spans"),
         F.size(F.filter("secrets", lambda s: s["live"])).cast("bigint").alias("n_live"),
         F.size(F.filter("secrets", lambda s: ~s["live"])).cast("bigint").alias("n_copied"))
+
+
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of the sources by weight takes."""
+    mix = source_mix.mix_sources(read_table(spark, data_dir, "documents"), "doc_id", "text", "source")
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).cast("bigint").alias("taken"))
+
+
+def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat or nearly repeat elsewhere: doc_id, text, removed_lines."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs, "doc_id", "text")
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document: doc_id and class_id, the least doc_id of its group."""
+    return near_duplicates.near_duplicate_groups(_documents(spark, data_dir), "doc_id", "text")
