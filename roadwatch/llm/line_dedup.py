@@ -24,6 +24,8 @@ MIN_SIMILARITY = 0.8
 # Bands take 3 of the 4 lowest and 3 of the 4 highest hashes: 8 bands, of which lines with
 # similarity 0.8 share one with a chance of 0.97, and with 0.9 of 0.997.
 BAND_CHOICE, BAND_ROWS = 4, 3
+# Lines whose marks overlap less have few shingles in common; exact matches overlap by 0.6 and more.
+MIN_MARKS_IN_COMMON = 0.4
 # Texts with longer stretches between spaces are in scripts without spaces.
 MAX_SHINGLE_CHARS = 24
 _GRAMS = r"(?s)(?=(.{5}))"
@@ -35,7 +37,9 @@ def _grams(line: Column) -> Column:
 
 
 def line_bands(lines: DataFrame, line: str) -> DataFrame:
-    """``lines`` with their band keys (``bands``, ``array<bigint>``) in place of the text.
+    """``lines`` with band keys (``bands``, ``array<bigint>``) and ``marks`` in place of the text.
+
+    ``marks`` has one of 64 bits set for each shingle, a cheap first comparison.
 
     Shingles are the stretches between spaces, or all 5-grams where spaces are rare.
     The hashes of short ones, which most lines share, are moved towards zero and so
@@ -54,7 +58,10 @@ def line_bands(lines: DataFrame, line: str) -> DataFrame:
     return (
         lines.withColumn("ranks", ranks(F.split(F.lower(line), " ")))
         .withColumn("ranks", F.when(F.length(line) > MAX_SHINGLE_CHARS * F.size("ranks"), ranks(_grams(F.col(line)))).otherwise(F.col("ranks")))
-        .withColumn("bands", F.array(*(F.xxhash64(F.lit(i), *hashes) for i, hashes in enumerate(chosen)))).drop("ranks", line)
+        .withColumn("bands", F.array(*(F.xxhash64(F.lit(i), *hashes) for i, hashes in enumerate(chosen))))
+        .withColumn("marks", F.aggregate("ranks", F.lit(0).cast("bigint"), lambda marks, rank: marks.bitwiseOR(
+            F.call_function("shiftleft", F.lit(1).cast("bigint"), rank.bitwiseAND(F.lit(63)).cast("int")))))
+        .drop("ranks", line)
     )
 
 
@@ -86,16 +93,20 @@ def similar_lines(docs: DataFrame, id_col: str, text_col: str, lines: DataFrame)
     there are at most twice as many pairs as bands and lines, however large a group of
     near copies is.
     """
-    in_band = Window.partitionBy("band").orderBy("hash")
+    in_band, line = Window.partitionBy("band").orderBy("hash"), F.struct("hash", "marks")
+    both, either = F.col("marks").bitwiseAND(F.col("other.marks")), F.col("marks").bitwiseOR(F.col("other.marks"))
     pairs = (
-        lines.groupBy("hash").agg(F.first("bands").alias("bands")).select("hash", F.explode("bands").alias("band"))
-        .select("hash", F.lag("hash").over(in_band).alias("before"), F.first("hash").over(in_band).alias("first"))
-        .where("before is not null").select(F.col("hash").alias("a"), F.explode(F.array("before", "first")).alias("b"))
+        lines.groupBy("hash").agg(F.first(F.struct("bands", "marks")).alias("one"))
+        .select("hash", "one.marks", F.explode("one.bands").alias("band"))
+        .select("hash", "marks", F.lag(line).over(in_band).alias("before"), F.first(line).over(in_band).alias("first"))
+        .where("before is not null").select("hash", "marks", F.explode(F.array("before", "first")).alias("other"))
+        .where(F.bit_count(both) >= MIN_MARKS_IN_COMMON * F.bit_count(either))
+        .select(F.col("hash").alias("a"), F.col("other.hash").alias("b"))
     )
     pairs = materialize(pairs.where("a != b").distinct(), "line-pairs")
     hashes = pairs.select(F.col("a").alias("hash")).union(pairs.select("b")).distinct()
     grams = _line_texts(docs, id_col, text_col, lines, hashes).select(
-        "hash", F.array_distinct(F.transform(_grams(F.col("line")), lambda gram: F.xxhash64(gram))).alias("grams"))
+        "hash", F.array_distinct(F.transform(_grams(F.col("line")), lambda gram: F.hash(gram))).alias("grams"))
     grams = materialize(grams, "line-grams")
     common = F.size(F.array_intersect("grams_a", "grams_b"))
     return (
