@@ -76,22 +76,12 @@ def presence_by_day(det: DataFrame, cameras=DEFAULT_CAMERAS, periods=DEFAULT_PER
     )
 
 
-def presence(day_rows: DataFrame, cameras=DEFAULT_CAMERAS, periods=DEFAULT_PERIODS,
-             fail_empty: str | None = None) -> DataFrame:
-    """Presence status of one day's rows (one row).
-
-    With ``fail_empty`` (a description of the day) the query fails when there
-    are no rows; the check is part of the same aggregation, so the rows are
-    read once.
-    """
+def presence(day_rows: DataFrame, cameras=DEFAULT_CAMERAS, periods=DEFAULT_PERIODS) -> DataFrame:
+    """Presence status of one day's rows (one row)."""
     agg = day_rows.agg(*_presence_columns())
-    out = _presence_status(agg, cameras, periods).select(
+    return _presence_status(agg, cameras, periods).select(
         "status", "rows", "cameras", "periods", "missing_cameras", "missing_periods"
     )
-    if fail_empty is not None:
-        message = F.lit(f"no stored detections for {fail_empty}")
-        out = out.withColumn("status", F.when(F.col("rows") == 0, F.raise_error(message)).otherwise(F.col("status")))
-    return out
 
 
 def schema_differences(actual: T.StructType, expected: T.StructType = MOTION_DAY_SCHEMA) -> list[tuple]:
@@ -254,52 +244,40 @@ def sample_video_parts(det: DataFrame) -> DataFrame:
     )
 
 
-def quality_report(day_rows: DataFrame, max_rows: int = 20) -> DataFrame:
-    """The day's human-readable report as ``(line_no, section, line)``.
+# Columns that put a report's lines in order.
+REPORT_ORDER = ["section_no", "place", "video_id", "frame_id", "track_id", "x_min", "y_min", "x_max", "y_max"]
 
-    Sections: column profile, rows with missing values (their count and the
-    first ``max_rows`` in video and frame order), class shares and the parts
-    of a sample video id.  Every section is small, so the lines are numbered
-    with one ordered window.
+
+def quality_report(day_rows: DataFrame) -> DataFrame:
+    """The day's human-readable report, one row per line.
+
+    Sections: column profile, rows with missing values (their count and every such
+    row, in video and frame order), class shares and the parts of a sample video id.
+    The lines are in order when sorted by :data:`REPORT_ORDER`; they carry no global
+    numbers, so any number of bad rows stays spread over the tasks.
     """
     from roadwatch.operators.summary import class_frequency
 
-    profile = column_profile(day_rows).select(
-        F.lit(1).alias("_s"), F.col("position").cast("long").alias("_k"),
-        F.format_string("%2d  %-12s %-8s non-null %d of %d", "position", "column", "dtype",
-                        "non_null", "rows").alias("line"),
-    )
+    def lines(df: DataFrame, section: int, place, line) -> DataFrame:
+        return df.select(F.lit(section).alias("section_no"), place.cast("long").alias("place"), line.alias("line"),
+                         *(F.col(c) if section == 2 and c in df.columns else F.lit(None).cast(kinds[c]).alias(c) for c in keys))
+
+    keys = REPORT_ORDER[2:]
+    kinds = {c: day_rows.schema[c].dataType for c in keys}
+    first = F.lit(0)
+    profile = lines(column_profile(day_rows), 1, F.col("position"), F.format_string(
+        "%2d  %-12s %-8s non-null %d of %d", "position", "column", "dtype", "non_null", "rows"))
     bad = rows_with_missing_values(day_rows)
-    bad_total = bad.agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit(2).alias("_s"), F.lit(0).cast("long").alias("_k"),
-        F.format_string("rows with missing values: %d", "n").alias("line"),
-    )
-    shown_keys = ["video_id", "frame_id", "track_id", "x_min", "y_min", "x_max", "y_max"]
+    total = lines(bad.agg(F.count(F.lit(1)).alias("n")), 2, first, F.format_string("rows with missing values: %d", "n"))
     cols = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in day_rows.columns]
-    # A distributed top-k: each partition keeps its first rows, then they merge.
-    shown = (
-        bad.orderBy(*shown_keys).limit(max_rows)
-        .withColumn("_k", F.row_number().over(Window.orderBy(*shown_keys)).cast("long"))
-        .select(F.lit(2).alias("_s"), "_k", F.concat_ws(" | ", *cols).alias("line"))
-    )
-    shares = class_frequency(day_rows).select(
-        F.lit(3).alias("_s"),
-        F.row_number().over(Window.orderBy(F.desc("rows"), "class_name")).cast("long").alias("_k"),
-        F.format_string("%-12s %8d  %.4f", "class_name", "rows", "proportion").alias("line"),
-    )
-    sample = sample_video_parts(day_rows).select(
-        F.lit(4).alias("_s"), F.lit(0).cast("long").alias("_k"),
-        F.format_string("sample video %s: camera=%s date=%s start=%s end=%s", "video_id", "camera",
-                        "date_part", "period_start", "period_end").alias("line"),
-    )
-    headers = day_rows.sparkSession.createDataFrame(
-        [(1, -1, "== column profile =="), (2, -1, "== rows with missing values =="),
-         (3, -1, "== class shares =="), (4, -1, "== sample video id ==")],
-        "_s int, _k long, line string",
-    )
-    names = F.element_at(_lits(["profile", "missing", "classes", "sample"]), F.col("_s"))
-    lines = headers.unionByName(profile).unionByName(bad_total).unionByName(shown).unionByName(shares).unionByName(sample)
-    return lines.select(
-        F.row_number().over(Window.orderBy("_s", "_k")).alias("line_no"),
-        names.alias("section"), "line",
-    )
+    shown = lines(bad, 2, F.lit(1), F.concat_ws(" | ", *cols))
+    shares = lines(class_frequency(day_rows), 3, -F.col("rows"), F.format_string("%-12s %8d  %.4f", "class_name", "rows", "proportion"))
+    sample = lines(sample_video_parts(day_rows), 4, first, F.format_string(
+        "sample video %s: camera=%s date=%s start=%s end=%s", "video_id", "camera", "date_part", "period_start", "period_end"))
+    titles = [(1, "== column profile =="), (2, "== rows with missing values =="), (3, "== class shares =="), (4, "== sample video id ==")]
+    headers = [lines(day_rows.sparkSession.range(1), n, F.lit(-(2**62)), F.lit(title)) for n, title in titles]
+    report = profile
+    for part in (*headers, total, shown, shares, sample):
+        report = report.unionByName(part)
+    names = F.element_at(_lits(["profile", "missing", "classes", "sample"]), F.col("section_no"))
+    return report.select(names.alias("section"), "line", *REPORT_ORDER)

@@ -51,7 +51,8 @@ def _day(det: DataFrame, day: str | None) -> str:
 
 
 def _now() -> _dt.datetime:
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    # With its zone: PySpark reads a time without one as the driver's local time.
+    return _dt.datetime.now(_dt.timezone.utc)
 
 
 # ---------------------------------------------------------------- detections
@@ -132,7 +133,7 @@ def write_detections_partitioned(spark: SparkSession, data_dir: str, store_root:
     """Store the motion rows of the detections table; return them read back."""
     root = store_root or run_folder(spark, "detection_store")
     tracked, moved = motion.tracked_with_motion(_det(spark, data_dir))
-    store.write_detections(motion.stored_layout(moved), root, sizes_from=tracked)
+    store.write_detections(motion.stored_layout(moved), root)
     return store.read_store(spark, root).select(*motion.stored_layout_columns())
 
 
@@ -141,7 +142,7 @@ def build_day_detections(spark: SparkSession, data_dir: str, store_root: str | N
     root = store_root or run_folder(spark, "detection_store")
     rows = shape.explode_frame_records(read_table(spark, data_dir, "frame_records"))
     tracked, moved = motion.tracked_with_motion(rows)
-    store.write_detections(motion.stored_layout(moved), root, sizes_from=tracked)
+    store.write_detections(motion.stored_layout(moved), root)
     return store.read_store(spark, root).select(*motion.stored_layout_columns())
 
 
@@ -200,15 +201,15 @@ def check_day_presence(spark: SparkSession, data_dir: str, day: str | None = Non
     """Whether one day (the latest by default) covers the expected cameras and periods; fails on an empty day."""
     det = _det(spark, data_dir)
     d = _day(det, day)
-    return quality.presence(det.filter(F.col("date") == F.lit(d)), cameras, periods, fail_empty=f"day {d}")
+    return quality.presence(store.read_day(det, d), cameras, periods)
 
 
 def validate_day_detections(spark: SparkSession, data_dir: str, day: str | None = None,
                             enforce: bool = False) -> DataFrame:
-    """Rule-by-rule validation of one day; with ``enforce`` a failure raises."""
+    """Rule-by-rule validation of one day; fails on an empty day, and with ``enforce`` on any failed rule."""
     det = _det(spark, data_dir)
     d = _day(det, day)
-    results = quality.validate(det.filter(F.col("date") == F.lit(d)).drop("date"))
+    results = quality.validate(store.read_day(det, d).drop("date"))
     if enforce:
         failed = quality.first_failure(results)
         if failed is not None:
@@ -217,13 +218,13 @@ def validate_day_detections(spark: SparkSession, data_dir: str, day: str | None
 
 
 def day_quality_report(spark: SparkSession, data_dir: str, day: str | None = None,
-                       report_root: str | None = None, max_rows: int = 20) -> DataFrame:
+                       report_root: str | None = None) -> DataFrame:
     """Write the day's text report (replacing an earlier one); return its lines."""
     det = _det(spark, data_dir)
     d = _day(det, day)
-    lines = quality.quality_report(store.read_day(det, d), max_rows)
+    lines = quality.quality_report(store.read_day(det, d))
     root = report_root or run_folder(spark, "reports")
-    write_text_report(lines, f"{root}/reports/date={d}/data_quality_report.txt")
+    write_text_report(lines, f"{root}/reports/date={d}/data_quality_report.txt", quality.REPORT_ORDER)
     return lines
 
 
@@ -290,7 +291,7 @@ def pending_videos(spark: SparkSession, data_dir: str, run_day: str | None = Non
 
 def invalid_manifest_messages(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Messages with invalid JSON or a missing field, also appended to a quarantine table."""
-    bad = mf.invalid_messages(read_messages(spark, _log(data_dir)))
+    bad = mf.invalid_messages(read_messages(spark, _log(data_dir), topic_pattern=".*"))
     append_rows(bad, ParquetTable(quarantine or run_folder(spark, "quarantine")))
     return bad
 

@@ -95,7 +95,7 @@ def detections_batch_writer(spark: SparkSession, staging: str, output: str):
         _stage(rows, staging, batch_id)
         touched = _touched(spark, rows, staging)
         tracked, moved = motion.tracked_with_motion(touched)
-        store.write_detections(motion.stored_layout(moved), output, sizes_from=tracked)
+        store.write_detections(motion.stored_layout(moved), output)
 
     return handle
 

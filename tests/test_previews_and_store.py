@@ -87,32 +87,6 @@ def test_partition_filter_reaches_the_scan(spark, sf0001, scratch):
     assert "PartitionFilters: [isnotnull(date" in plan and day in plan
 
 
-def test_large_partitions_split_into_frame_ranges(spark, sf0001, scratch):
-    rows = _store_rows(spark, sf0001)
-    root = f"{scratch}/store"
-    # Tiny data would be coalesced into one task; keep the hash partitions.
-    key = "spark.sql.adaptive.coalescePartitions.enabled"
-    old = spark.conf.get(key)
-    spark.conf.set(key, "false")
-    try:
-        store.write_detections(rows, root, max_rows_per_file=100)
-    finally:
-        spark.conf.set(key, old)
-    import pyarrow.parquet as pq
-
-    back = store.read_store(spark, root).select(*motion.stored_layout_columns())
-    assert spark_rows(back) == spark_rows(rows)
-    sizes = {}
-    for f in glob.glob(f"{root}/**/*.parquet", recursive=True):
-        frames = pq.read_table(f, columns=["frame_id"]).column("frame_id").to_pylist()
-        assert frames == sorted(frames)
-        sizes.setdefault(os.path.dirname(f), []).append((min(frames), max(frames), len(frames)))
-    # Large partitions are spread over several tasks, each writing a
-    # frame-ordered file; partitions within the budget keep a single file.
-    assert any(len(v) > 1 for v in sizes.values())
-    assert max(n for v in sizes.values() for _, _, n in v) < rows.count()
-
-
 @pytest.mark.parametrize("seed", [None, 7])
 def test_frame_layout_is_frame_ordered_and_repeatable(spark, sf0001, seed):
     rows = _store_rows(spark, sf0001).repartition(3, "date", "camera", "period")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,8 +115,27 @@ def test_class_shares_sum_to_one(spark, sf0001):
     assert all(abs(r.s - 1.0) < 1e-12 for r in sums)
 
 
-def test_presence_of_an_absent_day_fails_in_one_pass(spark, sf0001):
-    det = spark.read.parquet(f"{sf0001}/detections.parquet")
-    with pytest.raises(Exception, match="no stored detections"):
-        jobs.check_day_presence(spark, sf0001, day="01-01-1999").collect()
-    assert quality.presence(det, fail_empty="all").first().rows == det.count()
+@pytest.mark.parametrize("check", [jobs.check_day_presence, jobs.validate_day_detections])
+def test_checks_of_an_absent_day_fail_whatever_is_read(spark, sf0001, check):
+    with pytest.raises(store.DayNotFound):
+        check(spark, sf0001, day="01-01-1999").count()
+
+
+def test_report_lists_every_row_with_a_missing_value(spark, scratch):
+    bad = [_row(track=None, frame=i) for i in range(70)]
+    report = quality.quality_report(_full(spark).union(_df(spark, bad)))
+    lines = [r.line for r in report.orderBy(*quality.REPORT_ORDER, "line").collect()]
+    start = lines.index("rows with missing values: 70") + 1
+    assert [int(line.split(" | ")[2]) for line in lines[start : start + 70]] == list(range(70))
+    assert lines[start + 70] == "== class shares =="
+
+
+def test_run_time_does_not_depend_on_the_local_zone(spark, sf0001, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        stamped = jobs.aggregate_day_traffic(spark, sf0001).select(F.unix_timestamp("timestamp").alias("t")).first().t
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert abs(stamped - time.time()) < 600
