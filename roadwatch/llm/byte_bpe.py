@@ -113,7 +113,7 @@ def encode(text: Column, spark: SparkSession, ranks_path: str | None = None) ->
 
         return each
 
-    return text_function(make, "array<int>", pa.list_(pa.int32()))(text)
+    return text_function(make, "array<int>", pa.list_(pa.int32()), once=True)(text)
 
 
 def decode(ids: Column, spark: SparkSession, ranks_path: str | None = None) -> Column:
