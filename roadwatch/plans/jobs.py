@@ -10,6 +10,7 @@ fresh folder inside the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,10 @@ from roadwatch.functions.columns import split_video_id
 from roadwatch.operators import catalogue as cat
 from roadwatch.operators import detections as shape
 from roadwatch.operators import manifest as mf
-from roadwatch.operators import motion, previews, quality, summary
+from roadwatch.operators import clips, journeys, motion, previews, quality, summary
+from roadwatch.operators._util import broadcast_if_small
 from roadwatch.schemas import DEFAULT_CAMERAS, DEFAULT_PERIODS
-from roadwatch.session import run_folder
+from roadwatch.session import materialize, run_folder
 from roadwatch.sources import detection_store as store
 from roadwatch.sources.message_log import TableLog, publish, read_messages
 from roadwatch.sources.sinks import (
@@ -32,6 +34,8 @@ from roadwatch.sources.sinks import (
 )
 from roadwatch.sources.tables import read_table, table_path
 
+log = logging.getLogger(__name__)
+
 # Root of the footage tree as it appears in the listing.
 DEFAULT_FOOTAGE_ROOT = "file:/videos/cameras"
 # Default reporting window of the coverage report (dd-MM-yyyy, inclusive).
@@ -95,6 +99,16 @@ def track_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return motion.track_profiles(_det(spark, data_dir))
 
 
+def track_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per camera and class, how many frames tracks stay in view: count, least, median, mean, 90th percentile, greatest."""
+    return journeys.track_dwell_times(_det(spark, data_dir))
+
+
+def turning_movement_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks per day, camera, period and class by the picture zones in which they enter and leave."""
+    return journeys.turning_movement_counts(_det(spark, data_dir))
+
+
 def duplicate_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks with more than one row in the same frame, and how many distinct boxes those rows hold."""
     return motion.duplicate_detections(_det(spark, data_dir))
@@ -368,6 +382,42 @@ def backfill_manifest(spark: SparkSession, data_dir: str, periods=DEFAULT_PERIOD
     return messages.drop("value")
 
 
+# ------------------------------------------------------------------- footage
+
+def _pending_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct pending videos: ``video_path`` and ``path``, their file in the footage table."""
+    pending = mf.pending_videos(mf.parse_manifest(read_messages(spark, _log(data_dir))))
+    paths = pending.select("video_path").where("video_path IS NOT NULL").distinct()
+    return paths.withColumn("path", F.concat(F.lit("file:"), "video_path"))
+
+
+def extract_video_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every frame of every pending video, numbered from 0: video_path, frame_id, width, height, pixels."""
+    wanted = broadcast_if_small(_pending_paths(spark, data_dir).select("path"))
+    frames = clips.clip_frames(read_table(spark, data_dir, "footage").join(wanted, "path", "left_semi"))
+    return frames.select(F.substring("path", len("file:") + 1, 2**31 - 1).alias("video_path"), "frame_id", "width", "height", "pixels")
+
+
+def video_read_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each pending video was complete, cut, unreadable or missing, and its frames.
+
+    Logs a warning for every video that gave no frames.
+    """
+    pending = _pending_paths(spark, data_dir)
+    footage = read_table(spark, data_dir, "footage").join(broadcast_if_small(pending.select("path")), "path", "left_semi")
+    found = pending.join(clips.read_outcomes(footage), "path", "left").select(
+        "video_path", F.coalesce("status", F.lit("missing")).alias("status"), F.coalesce("frames", F.lit(0)).cast("bigint").alias("frames"))
+    found = materialize(found, "read_outcomes")
+    for row in found.where("frames = 0").toLocalIterator():
+        log.warning("no frames in %s: %s", row.video_path, row.status)
+    return found
+
+
+def camera_picture_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest freeze and the darkest frame of every readable video."""
+    return clips.picture_faults(read_table(spark, data_dir, "footage"))
+
+
 # ---------------------------------------------------------------- streaming
 
 def follow_manifest_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

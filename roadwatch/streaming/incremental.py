@@ -1,119 +1,99 @@
 """Incremental maintenance of stored detections and of the traffic summary.
 
 New rows arrive in any order.  Motion depends on every earlier observation of
-a track, so a late row changes its successors' deltas.  Each micro-batch
+a track, so a late row changes its successors' deltas, and a video's rows may
+lie in several output partitions (date, camera, period).  Each micro-batch
 therefore
 
-1. stages its rows under ``staging/.../batch=<id>`` (overwriting that batch
-   folder, so a replayed batch is not counted twice), then
-2. recomputes the result for the videos the batch touched, from every staged
-   row of those videos, and replaces only their output partitions.
+1. stages its rows by a hash bucket of their video, and notes which videos have
+   rows in which partitions (both under the batch's id, so that a replayed batch
+   replaces itself instead of being counted twice), then
+2. finds every partition that holds a row of the batch's videos, recomputes those
+   partitions from all staged rows of the videos in them, and replaces them.
 
-Work per batch is proportional to the videos it touches, not to the table.
 The stream's checkpoint records which batches completed; together with the
 idempotent steps above a restart neither loses nor double-counts rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.functions.columns import video_id_keys
 from roadwatch.operators import detections as shape
 from roadwatch.operators import motion, summary
 from roadwatch.schemas import PARTITION_COLUMNS
 from roadwatch.sources import detection_store as store
 from roadwatch.sources.files import exists
 
-_BATCH = "batch_id"
+# Staged rows lie in this many folders a batch; a recomputation reads whole folders.
+VIDEO_BUCKETS = 64
+
+
+def _bucket():
+    return F.pmod(F.xxhash64("video_id"), F.lit(VIDEO_BUCKETS)).cast("int")
+
+
+def _append_batch(rows: DataFrame, path: str, *folders: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(path)
 
 
 def _stage(batch: DataFrame, staging: str, batch_id: int) -> None:
-    (
-        batch.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
-        .repartition(*PARTITION_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS, _BATCH)
-        .parquet(staging)
-    )
-
-
-# Largest number of touched videos turned into a partition filter.
-MAX_PRUNED_KEYS = 2_000
-
-
-def _any(terms):
-    """OR of ``terms`` as a balanced tree (shallow even for many terms)."""
-    if not terms:
-        return F.lit(False)
-    while len(terms) > 1:
-        terms = [terms[i] | terms[i + 1] if i + 1 < len(terms) else terms[i] for i in range(0, len(terms), 2)]
-    return terms[0]
-
-
-def _touched(spark: SparkSession, batch: DataFrame, staging: str) -> DataFrame:
-    """Every staged row of the videos (partition values) the batch touched.
-
-    The touched keys are few per micro-batch; up to ``MAX_PRUNED_KEYS`` of
-    them become a literal filter on the partition columns, so only those
-    videos' folders are listed and read.  Beyond that, a semi join does the
-    selection while reading all staged folders.
-    """
-    keys = batch.select(*PARTITION_COLUMNS).distinct()
-    staged = store.read_store(spark, staging).drop(_BATCH)
-    few = keys.limit(MAX_PRUNED_KEYS + 1).collect()
-    if len(few) <= MAX_PRUNED_KEYS:
-        terms = []
-        for k in few:
-            match = F.lit(True)
-            for c in PARTITION_COLUMNS:
-                match = match & F.col(c).eqNullSafe(F.lit(k[c]))
-            terms.append(match)
-        return staged.filter(_any(terms))
-    return staged.join(keys, [staged[c].eqNullSafe(keys[c]) for c in PARTITION_COLUMNS], "left_semi")
-
-
-def _write_partitions(df: DataFrame, output: str) -> None:
-    (
-        df.repartition(*PARTITION_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(output)
-    )
-
-
-def detections_batch_writer(spark: SparkSession, staging: str, output: str):
-    """A ``foreachBatch`` function storing detections with motion from frame records."""
+    """Store the batch's rows, and the partitions in which each of its videos has rows."""
+    rows = batch.withColumns({"video_bucket": _bucket(), "batch_id": F.lit(batch_id).cast("bigint")})
+    # Rebalancing gives a small bucket one file and splits a large one.
+    _append_batch(rows.hint("rebalance", F.col("video_bucket")), f"{staging}/rows", "video_bucket", "batch_id")
+    staged = batch.sparkSession.read.parquet(f"{staging}/rows").where(F.col("batch_id") == batch_id)
+    _append_batch(staged.select("video_id", *PARTITION_COLUMNS, "batch_id").distinct(), f"{staging}/videos", "batch_id")
+
+
+def _matching(rows: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
+    """Rows whose columns equal those of some key; nulls are equal."""
+    keys = keys.select(*(F.col(c).alias(f"_key_{c}") for c in columns)).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in columns]
+    return rows.join(keys, same, "left_semi")
+
+
+def _touched(spark: SparkSession, staging: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """The partitions that a staged batch changes, and all staged rows of the videos in them."""
+    videos = spark.read.parquet(f"{staging}/videos")
+    partitions = _matching(videos, videos.where(F.col("batch_id") == batch_id), "video_id").select(*PARTITION_COLUMNS).distinct()
+    needed = _matching(videos, partitions, *PARTITION_COLUMNS).select("video_id").distinct()
+    buckets = [r.bucket for r in needed.select(_bucket().alias("bucket")).distinct().collect()]  # at most VIDEO_BUCKETS
+    rows = spark.read.parquet(f"{staging}/rows").where(F.col("video_bucket").isin(buckets))
+    return partitions, _matching(rows, needed, "video_id").drop("video_bucket", "batch_id")
+
+
+def _batch_writer(staging: str, rows_of: Callable, result_of: Callable, write: Callable):
+    """A ``foreachBatch`` function that stages a batch and replaces the partitions it changes."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = shape.explode_frame_records(batch)
+        rows = rows_of(batch)
         if rows.isEmpty():
             return
         _stage(rows, staging, batch_id)
-        touched = _touched(spark, rows, staging)
-        tracked, moved = motion.tracked_with_motion(touched)
-        store.write_detections(motion.stored_layout(moved), output)
+        partitions, touched = _touched(batch.sparkSession, staging, batch_id)
+        write(_matching(result_of(touched), partitions, *PARTITION_COLUMNS))
 
     return handle
 
 
-def summary_batch_writer(spark: SparkSession, staging: str, output: str, periods=None):
-    """A ``foreachBatch`` function keeping the traffic summary of all rows current."""
-    from roadwatch.schemas import DEFAULT_PERIODS
+def detections_batch_writer(staging: str, output: str):
+    """A ``foreachBatch`` function storing detections with motion from frame records."""
+    return _batch_writer(
+        staging, shape.explode_frame_records, lambda rows: motion.stored_layout(motion.track_motion(rows)),
+        lambda result: store.write_detections(result, output))
 
-    periods = periods or DEFAULT_PERIODS
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        _stage(batch, staging, batch_id)
-        touched = _touched(spark, batch, staging)
-        _write_partitions(summary.traffic_summary(touched, periods), output)
+def summary_batch_writer(staging: str, output: str, periods=None):
+    """A ``foreachBatch`` function keeping the traffic summary of all rows current."""
+    from roadwatch.schemas import DEFAULT_PERIODS
 
-    return handle
+    return _batch_writer(
+        staging, lambda batch: batch, lambda rows: summary.traffic_summary(rows, periods or DEFAULT_PERIODS),
+        lambda result: _append_batch(result.repartition(*PARTITION_COLUMNS), output, *PARTITION_COLUMNS))
 
 
 def _start(stream: DataFrame, handle, checkpoint: str, available_now: bool):
@@ -125,7 +105,7 @@ def _start(stream: DataFrame, handle, checkpoint: str, available_now: bool):
 def stream_frame_records_to_store(frames: DataFrame, root: str, checkpoint: str, available_now: bool = True):
     """Start storing detections with motion under ``<root>/detections`` as
     frame records stream in.  Returns the running query."""
-    return _start(frames, detections_batch_writer(frames.sparkSession, f"{root}/staging", f"{root}/detections"),
+    return _start(frames, detections_batch_writer(f"{root}/staging", f"{root}/detections"),
                   checkpoint, available_now)
 
 
@@ -133,7 +113,7 @@ def stream_traffic_summary(det: DataFrame, root: str, checkpoint: str, available
                            periods=None):
     """Start keeping ``<root>/summary`` equal to the traffic summary of all
     streamed detection rows.  Returns the running query."""
-    return _start(det, summary_batch_writer(det.sparkSession, f"{root}/staging", f"{root}/summary", periods),
+    return _start(det, summary_batch_writer(f"{root}/staging", f"{root}/summary", periods),
                   checkpoint, available_now)
 
 
@@ -160,8 +140,3 @@ def summary_columns_schema():
 def read_detections(spark: SparkSession, root: str) -> DataFrame:
     """The incrementally stored detections, in stored column order."""
     return store.read_store(spark, f"{root}/detections").select(*motion.stored_layout_columns())
-
-
-def frame_partition_keys(frames: DataFrame) -> DataFrame:
-    """Frame records with the camera, date and period of their video id."""
-    return frames.select("*", *video_id_keys("video_id"))

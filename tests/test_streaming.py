@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -103,13 +104,32 @@ def test_pending_stream_emits_each_video_once(spark, sf001, scratch):
     assert spark_rows(got) == spark_rows(expected)
 
 
-def test_recompute_reads_only_touched_videos(spark, sf0001, scratch):
+def test_recompute_reads_only_buckets_of_touched_videos(spark, sf0001, scratch):
     det = spark.read.parquet(f"{sf0001}/detections.parquet")
-    inc._stage(det, f"{scratch}/staging", 0)
     vid = det.select("video_id").first().video_id
-    batch = det.filter(F.col("video_id") == vid)
-    touched = inc._touched(spark, batch, f"{scratch}/staging")
+    inc._stage(det.filter(F.col("video_id") != vid), f"{scratch}/staging", 0)
+    inc._stage(det.filter(F.col("video_id") == vid), f"{scratch}/staging", 1)
+    partitions, touched = inc._touched(spark, f"{scratch}/staging", 1)
+    assert partitions.count() == 1
     plan = touched._jdf.queryExecution().executedPlan().toString()
-    staging_scan = [line for line in plan.split("\n") if "staging" in line][0]
-    assert "PartitionFilters: [(date" in staging_scan
+    assert re.search(r"PartitionFilters: \[[^\]]*video_bucket", plan)
     assert touched.count() == det.filter(F.col("video_id") == vid).count()
+
+
+def test_summary_stream_follows_tracks_across_periods(spark, scratch):
+    # Rows made up for the test: one video's tracks carry two periods and two cameras,
+    # and another video shares a period with it.
+    rows = [
+        (vid, "t", frame, float(frame * step), 0.0, float(frame * step + 10), 10.0, float(track), 0.5, "car",
+         "camera1" if frame % 3 else "camera2", "02-03-2026", "09:00_10:00" if frame % 2 else "10:00_11:00")
+        for vid, step in (("a", 3), ("b", 5)) for track in (1, 2) for frame in range(12) if vid == "a" or frame % 2
+    ]
+    det = spark.createDataFrame(
+        rows, "video_id string, timestamp string, frame_id int, x_min float, y_min float, x_max float, y_max float, "
+        "track_id float, confiance float, class_name string, camera string, date string, period string").coalesce(1)
+    src = f"{scratch}/incoming"
+    for vid, period in (("b", "09:00_10:00"), ("a", "10:00_11:00"), ("a", "09:00_10:00")):
+        det.where((F.col("video_id") == vid) & (F.col("period") == period)).write.mode("append").parquet(src)
+        stream = stream_parquet(spark, src, schema=det.schema)
+        inc.stream_traffic_summary(stream, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+    assert spark_rows(inc.read_summary(spark, f"{scratch}/out")) == spark_rows(summary.traffic_summary(det))
