@@ -33,7 +33,10 @@ def make_clip(shift: int) -> np.ndarray:
 
 def load(path):
     with open(path, "rb") as fh:
-        arr = np.load(fh)
+        try:
+            arr = np.load(fh)
+        except ValueError as damaged:
+            raise vision.UnreadableVideo(path) from damaged
     yield from arr
 
 
@@ -74,6 +77,21 @@ def test_frames_are_numbered_and_damaged_videos_skipped(spark, videos):
     assert len(got) == 3 and all((r.lo, r.hi, r.n) == (0, FRAMES - 1, FRAMES) for r in got)
 
 
+def test_damage_ends_a_video_but_storage_errors_fail_the_task(spark, videos):
+    def failing(error):
+        def decode(path):
+            for i, frame in enumerate(load(path)):
+                if i == 5:
+                    raise error(path)
+                yield frame
+
+        return decode
+
+    assert vision.extract_frames(videos, failing(vision.UnreadableVideo)).count() == 3 * 5
+    with pytest.raises(Exception, match="OSError"):
+        vision.extract_frames(videos, failing(OSError)).count()
+
+
 def test_resize_stretches_to_model_size(spark, videos):
     r = vision.resize_frames(vision.extract_frames(videos, load)).select("height", "width", "channels").distinct()
     assert [tuple(x) for x in r.collect()] == [(480, 480, 3)]
