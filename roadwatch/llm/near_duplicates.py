@@ -5,7 +5,8 @@ region as wide as its count, into which hashed darts are thrown; each dart has a
 and belongs to one coordinate of the signature, and the earliest dart of a coordinate
 stays.  Only the few darts below a rank limit are ever computed, so a long
 document costs little more than reading it.  Documents that agree on a band of
-coordinates are compared exactly, and matches are joined into groups.
+coordinates are compared exactly, and matches are joined into groups.  Texts that share
+a template without being copies do not hide the copies among them.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.llm.columns import text_function
-from roadwatch.llm.components import connected_components
+from roadwatch.llm.similar_sets import complete_groups, first_partners, is_crowded, similar_pairs
 from roadwatch.session import materialize
 
 SHINGLE_WORDS = 5
@@ -133,24 +134,20 @@ def _cells(text: Column) -> Column:
     return text_function(lambda: lambda value: shingle_cells(value or "").view(np.int64), "array<bigint>", pa.list_(pa.int64()))(text)
 
 
-def _candidate_pairs(texts: DataFrame) -> DataFrame:
-    """``a, b``: texts that share a band, each with the band's most connected text and the one before it.
+def _partners(texts: DataFrame) -> DataFrame:
+    """``content, others, crowded``: for each text and band, the texts to compare first, and the band if it is crowded.
 
     Copies that were edited in different places resemble their original more than each
-    other.  The original shares bands with most of them, so it is the one that all texts of a
-    band are compared with.  There are at most two pairs for each text and band.
+    other.  The original shares bands with most of them, so it comes first in a band.
     """
     bands = texts.groupBy("content").agg(F.first("bands").alias("bands")).select("content", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = materialize(bands.join(shared, "band"), "shared-bands")
     weights = shared.groupBy("content").agg(F.sum("n").alias("weight"))
     in_band = Window.partitionBy("band").orderBy(F.desc("weight"), "content")
-    pairs = (
-        shared.join(weights, "content")
-        .select("content", F.lag("content").over(in_band).alias("before"), F.first("content").over(in_band).alias("centre"))
-        .where("before is not null").select(F.col("content").alias("a"), F.explode(F.array("before", "centre")).alias("b"))
-    )
-    return materialize(pairs.distinct(), "text-pairs")
+    partners = shared.join(weights, "content").select(
+        "content", first_partners(F.col("content"), in_band).alias("others"), F.when(is_crowded(), F.col("band")).alias("crowded"))
+    return materialize(partners, "text-partners")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -165,21 +162,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str) -> DataFr
         docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("content"), _bands(F.col(text_col)).alias("bands")),
         "text-bands")
     worded = texts.where("bands is not null")
-    pairs = _candidate_pairs(worded)
+    partners = _partners(worded)
+    pairs = materialize(partners.select(F.col("content").alias("a"), F.explode("others").alias("b")).where("a != b").distinct(), "text-pairs")
     contents = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
     # Each text is read from one of its documents, so a large group of copies is not moved.
     places = worded.select("id", "content").join(contents, "content", "left_semi").groupBy("content").agg(F.min("id").alias("id"))
     sources = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     cells = materialize(
         sources.join(places, "id").where(F.xxhash64("text") == F.col("content")).dropDuplicates(["content"])
-        .select("content", _cells(F.col("text")).alias("cells")), "text-cells")
-    common = F.size(F.array_intersect("cells_a", "cells_b"))
-    links = (
-        pairs.join(cells.select(F.col("content").alias("a"), F.col("cells").alias("cells_a")), "a")
-        .join(cells.select(F.col("content").alias("b"), F.col("cells").alias("cells_b")), "b")
-        .where(common >= MIN_SIMILARITY * (F.size("cells_a") + F.size("cells_b") - common)).select("a", "b")
-    )
-    groups = connected_components(links)
+        .select(F.col("content").alias("id"), _cells(F.col("text")).alias("cells")), "text-cells")
+    crowded = partners.where("crowded is not null").select(F.col("content").alias("id"), F.col("crowded").alias("band"))
+    groups = complete_groups(
+        similar_pairs(pairs, cells, MIN_SIMILARITY), crowded, lambda ids: cells.join(ids, "id", "left_semi"), MIN_SIMILARITY)
     grouped = worded.select("id", "content").join(groups, F.col("content") == F.col("node"), "left").select(
         "id", F.coalesce("component", "content").alias("group"))
     least = grouped.groupBy("group").agg(F.min("id").alias("class_id"), F.count("*").alias("n"))

@@ -138,6 +138,20 @@ def test_near_duplicates_equal_brute_force_groups(spark):
     assert near_duplicates.keep_one_of_each(docs).count() == len(set(found.values()))
 
 
+def test_near_duplicates_are_found_among_texts_on_one_template(spark):
+    """Texts that share a template are no copies, but each has one partner that is."""
+    rng = random.Random(9)
+    template, texts = _prose(rng, 300), []
+    for _ in range(150):
+        own, shared = _prose(rng, 34), _prose(rng, 6)
+        texts += [" ".join(template + shared + own), " ".join(template + shared + _prose(rng, 34))]
+    cells = [_cells(t) for t in texts]
+    assert all((len(a & b) >= 0.8 * len(a | b)) == (i // 2 == j // 2) for (i, a), (j, b) in combinations(enumerate(cells), 2))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_groups(docs, "doc_id", "text").collect()}
+    assert found == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(6)
     agree = []
