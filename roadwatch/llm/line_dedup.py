@@ -2,10 +2,10 @@
 
 Equal lines are found by hash.  Near-equal lines are found by MinHash: a line is cut
 into character shingles, each is hashed, and bands are formed from the lowest and the
-highest hashes, so that lines which share most shingles share a band.  Neighbours
-within a band are compared by the exact Jaccard similarity of all their character
-5-grams, matches are joined into components by distributed union-find, and of each
-component the first line stays.  Everything is built from Spark's own functions.
+highest hashes, so that lines which share most shingles share a band.  Lines of a
+band are compared by the exact Jaccard similarity of all their character 5-grams,
+matches are joined into components by distributed union-find, and of each component
+the first line stays.  Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -15,14 +15,13 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.llm.components import connected_components
+from roadwatch.llm.similar_sets import complete_groups, first_partners, is_crowded, similar_pairs
 from roadwatch.session import materialize
 
 # Shorter lines say too little to be called copies of one another.
 MIN_LINE_CHARS = 20
 MIN_SIMILARITY = 0.8
-# Bands take 3 of the 4 lowest and 3 of the 4 highest hashes: 8 bands, of which lines with
-# similarity 0.8 share one with a chance of 0.97, and with 0.9 of 0.997.
+# Bands take 3 of the 4 lowest and 3 of the 4 highest hashes.
 BAND_CHOICE, BAND_ROWS = 4, 3
 # Lines whose marks overlap less have few shingles in common; exact matches overlap by 0.6 and more.
 MIN_MARKS_IN_COMMON = 0.4
@@ -87,33 +86,33 @@ def _line_texts(docs: DataFrame, id_col: str, text_col: str, lines: DataFrame, h
 
 
 def similar_lines(docs: DataFrame, id_col: str, text_col: str, lines: DataFrame) -> DataFrame:
-    """``a, b``: hashes of different lines whose 5-gram sets have at least the least similarity.
+    """``node, component``: hashes of different lines, joined where their 5-gram sets have at least the least similarity.
 
-    In each band a line is compared with the one before it and with the first one, so
-    there are at most twice as many pairs as bands and lines, however large a group of
-    near copies is.
+    All lines that share a band are compared, or belong together already.
     """
     in_band, line = Window.partitionBy("band").orderBy("hash"), F.struct("hash", "marks")
-    both, either = F.col("marks").bitwiseAND(F.col("other.marks")), F.col("marks").bitwiseOR(F.col("other.marks"))
-    pairs = (
+
+    def alike(other: Column) -> Column:
+        both, either = F.col("marks").bitwiseAND(other["marks"]), F.col("marks").bitwiseOR(other["marks"])
+        return (other["hash"] != F.col("hash")) & (F.bit_count(both) >= MIN_MARKS_IN_COMMON * F.bit_count(either))
+
+    partners = (
         lines.groupBy("hash").agg(F.first(F.struct("bands", "marks")).alias("one"))
         .select("hash", "one.marks", F.explode("one.bands").alias("band"))
-        .select("hash", "marks", F.lag(line).over(in_band).alias("before"), F.first(line).over(in_band).alias("first"))
-        .where("before is not null").select("hash", "marks", F.explode(F.array("before", "first")).alias("other"))
-        .where(F.bit_count(both) >= MIN_MARKS_IN_COMMON * F.bit_count(either))
-        .select(F.col("hash").alias("a"), F.col("other.hash").alias("b"))
-    )
-    pairs = materialize(pairs.where("a != b").distinct(), "line-pairs")
-    hashes = pairs.select(F.col("a").alias("hash")).union(pairs.select("b")).distinct()
-    grams = _line_texts(docs, id_col, text_col, lines, hashes).select(
-        "hash", F.array_distinct(F.transform(_grams(F.col("line")), lambda gram: F.hash(gram))).alias("grams"))
-    grams = materialize(grams, "line-grams")
-    common = F.size(F.array_intersect("grams_a", "grams_b"))
-    return (
-        pairs.join(grams.select(F.col("hash").alias("a"), F.col("grams").alias("grams_a")), "a")
-        .join(grams.select(F.col("hash").alias("b"), F.col("grams").alias("grams_b")), "b")
-        .where(common >= MIN_SIMILARITY * (F.size("grams_a") + F.size("grams_b") - common)).select("a", "b")
+        .select("hash", "marks", first_partners(line, in_band).alias("others"), F.when(is_crowded(), F.col("band")).alias("crowded"))
+        .select("hash", F.transform(F.filter("others", alike), lambda other: other["hash"]).alias("others"), "crowded")
+        .where((F.size("others") > 0) | F.col("crowded").isNotNull())
     )
+    partners = materialize(partners, "line-partners")
+    pairs = materialize(partners.select(F.col("hash").alias("a"), F.explode("others").alias("b")).distinct(), "line-pairs")
+
+    def grams_of(ids: DataFrame) -> DataFrame:
+        return _line_texts(docs, id_col, text_col, lines, ids.select(F.col("id").alias("hash"))).select(
+            F.col("hash").alias("id"), F.array_distinct(F.transform(_grams(F.col("line")), lambda gram: F.hash(gram))).alias("cells"))
+
+    grams = materialize(grams_of(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()), "line-grams")
+    crowded = partners.where("crowded is not null").select(F.col("hash").alias("id"), F.col("crowded").alias("band"))
+    return complete_groups(similar_pairs(pairs, grams, MIN_SIMILARITY), crowded, grams_of, MIN_SIMILARITY)
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -126,7 +125,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     that repeat an id and a text count as one document and lose the same lines.
     """
     lines = materialize(line_bands(_lines(docs, id_col, text_col), "line"), "lines")
-    groups = connected_components(similar_lines(docs, id_col, text_col, lines))
+    groups = similar_lines(docs, id_col, text_col, lines)
     grouped = lines.select("id", "at", "hash").join(groups, F.col("hash") == F.col("node"), "left").select(
         "id", "at", "hash", F.coalesce("component", "hash").alias("group"))
     first = grouped.groupBy("group").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")

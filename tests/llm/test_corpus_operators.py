@@ -186,6 +186,20 @@ def test_repeated_and_similar_lines_keep_their_first_place(spark):
     assert line_dedup.drop_repeated_lines(df.limit(0)).count() == 0
 
 
+def test_similar_lines_are_found_among_lines_on_one_template(spark):
+    """Lines that share a template are no copies, but each has one partner that is."""
+    rng = random.Random(10)
+    template, lines = " ".join(_prose(rng, 24)), []
+    for _ in range(100):
+        line = template + " " + " ".join(_prose(rng, 8))
+        lines += [line, line[:-1] + "z"]
+    grams = [_grams(line) for line in lines]
+    assert all((len(a & b) >= 0.8 * len(a | b)) == (i // 2 == j // 2) for (i, a), (j, b) in combinations(enumerate(grams), 2))
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id int, text string")
+    found = {r.doc_id: r.removed_lines for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert found == {i: i % 2 for i in range(len(lines))}
+
+
 @pytest.mark.parametrize("longest", [60, 4000])
 def test_mix_reaches_the_targets(spark, longest):
     rng = random.Random(8)
