@@ -21,10 +21,12 @@ from roadwatch.session import materialize
 # Shorter lines say too little to be called copies of one another.
 MIN_LINE_CHARS = 20
 MIN_SIMILARITY = 0.8
-# Bands take 3 of the 4 lowest and 3 of the 4 highest hashes.
+# Bands take 3 of the 4 lowest and 3 of the 4 highest hashes.  They are named by their end only,
+# since an edit moves the hashes that two lines share to other positions.
 BAND_CHOICE, BAND_ROWS = 4, 3
-# Lines whose marks overlap less have few shingles in common; exact matches overlap by 0.6 and more.
-MIN_MARKS_IN_COMMON = 0.4
+# Lines whose marks overlap less have few shingles in common.  Where a line has few shingles, one
+# edit changes a large part of them, so its marks say nothing.
+MIN_MARKS_IN_COMMON, MIN_MARKS = 0.4, 8
 # Texts with longer stretches between spaces are in scripts without spaces.
 MAX_SHINGLE_CHARS = 24
 _GRAMS = r"(?s)(?=(.{5}))"
@@ -53,11 +55,11 @@ def line_bands(lines: DataFrame, line: str) -> DataFrame:
 
     lowest = [F.try_element_at("ranks", F.lit(i + 1)) for i in range(BAND_CHOICE)]
     highest = [F.try_element_at("ranks", F.lit(-i - 1)) for i in range(BAND_CHOICE)]
-    chosen = [*combinations(lowest, BAND_ROWS), *combinations(highest, BAND_ROWS)]
+    chosen = [(end, hashes) for end, ranks_there in enumerate((lowest, highest)) for hashes in combinations(ranks_there, BAND_ROWS)]
     return (
         lines.withColumn("ranks", ranks(F.split(F.lower(line), " ")))
         .withColumn("ranks", F.when(F.length(line) > MAX_SHINGLE_CHARS * F.size("ranks"), ranks(_grams(F.col(line)))).otherwise(F.col("ranks")))
-        .withColumn("bands", F.array(*(F.xxhash64(F.lit(i), *hashes) for i, hashes in enumerate(chosen))))
+        .withColumn("bands", F.array_distinct(F.array(*(F.xxhash64(F.lit(end), *hashes) for end, hashes in chosen))))
         .withColumn("marks", F.aggregate("ranks", F.lit(0).cast("bigint"), lambda marks, rank: marks.bitwiseOR(
             F.call_function("shiftleft", F.lit(1).cast("bigint"), rank.bitwiseAND(F.lit(63)).cast("int")))))
         .drop("ranks", line)
@@ -94,7 +96,8 @@ def similar_lines(docs: DataFrame, id_col: str, text_col: str, lines: DataFrame)
 
     def alike(other: Column) -> Column:
         both, either = F.col("marks").bitwiseAND(other["marks"]), F.col("marks").bitwiseOR(other["marks"])
-        return (other["hash"] != F.col("hash")) & (F.bit_count(both) >= MIN_MARKS_IN_COMMON * F.bit_count(either))
+        few = F.least(F.bit_count("marks"), F.bit_count(other["marks"])) < MIN_MARKS
+        return (other["hash"] != F.col("hash")) & (few | (F.bit_count(both) >= MIN_MARKS_IN_COMMON * F.bit_count(either)))
 
     partners = (
         lines.groupBy("hash").agg(F.first(F.struct("bands", "marks")).alias("one"))

@@ -200,6 +200,29 @@ def test_similar_lines_are_found_among_lines_on_one_template(spark):
     assert found == {i: i % 2 for i in range(len(lines))}
 
 
+def test_similar_lines_are_found_near_the_least_similarity(spark):
+    """Copies edited until one more word would make them too different, and addresses whose last letter differs."""
+    rng, lines = random.Random(11), []
+    for _ in range(600):
+        words = _prose(rng, rng.randint(12, 40))
+        line = copy = " ".join(words)
+        for at in rng.sample(range(len(words)), len(words)):
+            words[at] = _prose(rng, 1)[0]
+            a, b = _grams(line), _grams(" ".join(words))
+            if len(a & b) < 0.8 * len(a | b):
+                break
+            copy = " ".join(words)
+        lines += [line, copy]
+    for _ in range(20):
+        address = "See www." + "".join(rng.choice("abcdefghijklmnop") for _ in range(34))
+        lines += [address, address[:-1] + "z"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id int, text string")
+    found = {r.doc_id: r.removed_lines for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert not any(found[i] for i in range(0, len(lines), 2))
+    assert all(found[i] for i in range(1201, len(lines), 2))
+    assert sum(found[i] for i in range(1, 1200, 2)) >= 0.97 * 600
+
+
 @pytest.mark.parametrize("longest", [60, 4000])
 def test_mix_reaches_the_targets(spark, longest):
     rng = random.Random(8)
