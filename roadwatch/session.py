@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
+import weakref
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -76,13 +77,29 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
-def materialize(df, job: str):
+# Folders of the tables that ``materialize`` wrote in this process and that are still in use.
+_WRITTEN: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
     Used after expensive steps (inference, tracking) whose output feeds several
     branches: the step runs once, and the returned DataFrame's lineage starts
-    at the written table, so a lost executor never reruns the step.
+    at the written table, so a lost executor never reruns the step.  The table stays
+    until ``discard`` is called on the returned DataFrame.
     """
     path = run_folder(df.sparkSession, job)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    _WRITTEN[written] = path
+    return written
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        path = _WRITTEN.pop(table)
+        sc = table.sparkSession.sparkContext
+        folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
