@@ -15,10 +15,13 @@ from roadwatch.llm import (
     personal_data,
     quality,
     source_mix,
+    token_alignment,
+    token_counts,
     url_rules,
+    vector_codes,
 )
 from roadwatch.llm.spans import count_kind, span_text
-from roadwatch.session import ship_package
+from roadwatch.session import materialize, ship_package
 from roadwatch.sources.tables import read_table
 
 URL_RULES = [
@@ -120,3 +123,26 @@ def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document: doc_id and class_id, the least doc_id of its group."""
     return near_duplicates.near_duplicate_groups(_documents(spark, data_dir), "doc_id", "text")
+
+
+def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every text, and whether they exceed a context of 1024: doc_id, n_bytes, n_tokens, over_limit."""
+    n_tokens = token_counts.count_tokens(F.col("text"), spark)
+    counted = _documents(spark, data_dir).select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"), n_tokens.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of the embeddings and their errors, also summed by label: vec_id, code, error, label_error."""
+    ship_package(spark)
+    coded, books = vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", ("label",))
+    coded = materialize(coded, "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every text, and how common these pairs are in the corpus."""
+    return token_alignment.align_documents(_documents(spark, data_dir), "doc_id", "text")
