@@ -83,6 +83,16 @@ def stamp_run(df: DataFrame, run_ts=None, column: str = "timestamp") -> DataFram
     return df.withColumn(column, ts)
 
 
+def latest_runs(summaries: DataFrame) -> DataFrame:
+    """Each date's rows of its latest run, from a summary table to which every run appends.
+
+    The latest run of a date is the one with its greatest ``timestamp``.  A group that only an
+    earlier run has does not show, and rows that a retried write appended twice count once.
+    """
+    latest = summaries.groupBy("date").agg(F.max("timestamp").alias("timestamp"))
+    return summaries.join(latest, ["date", "timestamp"], "left_semi").distinct()
+
+
 def approx_vehicle_counts(det: DataFrame, periods=DEFAULT_PERIODS, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct tracks per summary group (HyperLogLog++), with
     exact row counts.  Needs no shuffle of distinct keys."""

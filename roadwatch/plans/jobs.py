@@ -19,7 +19,7 @@ from roadwatch.functions.columns import split_video_id
 from roadwatch.operators import catalogue as cat
 from roadwatch.operators import detections as shape
 from roadwatch.operators import manifest as mf
-from roadwatch.operators import clips, journeys, motion, previews, quality, summary
+from roadwatch.operators import clips, encounters, journeys, motion, previews, quality, summary
 from roadwatch.operators._util import broadcast_if_small
 from roadwatch.schemas import DEFAULT_CAMERAS, DEFAULT_PERIODS
 from roadwatch.session import materialize, run_folder
@@ -109,6 +109,11 @@ def turning_movement_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.turning_movement_counts(_det(spark, data_dir))
 
 
+def person_vehicle_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every person and vehicle whose boxes overlap in a video: when, how often and how closely."""
+    return encounters.person_vehicle_encounters(_det(spark, data_dir))
+
+
 def duplicate_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks with more than one row in the same frame, and how many distinct boxes those rows hold."""
     return motion.duplicate_detections(_det(spark, data_dir))
@@ -474,6 +479,20 @@ def track_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.track_objects(boxes)
 
 
+def summarise_raw_backlog(spark: SparkSession, data_dir: str, out_root: str | None = None, sink=None,
+                          run_ts: _dt.datetime | None = None) -> DataFrame:
+    """Type, track, store and summarise all raw detector output in one run; return the summary rows.
+
+    Writes ``detections`` and ``quarantine`` below ``out_root``, and appends the summary to ``sink``.
+    """
+    from roadwatch.plans import backlog
+
+    root = out_root or run_folder(spark, "backlog")
+    return backlog.summarise_backlog(
+        read_table(spark, data_dir, "raw_boxes"), read_table(spark, data_dir, "classes"), f"{root}/detections",
+        f"{root}/quarantine", sink or ParquetTable(f"{root}/traffic_summary"), run_ts or _now())
+
+
 def daily_checks_then_summary(spark: SparkSession, data_dir: str, day: str | None = None,
                               run_ts: _dt.datetime | None = None, allow_failed: bool = False,
                               out_root: str | None = None, sink=None) -> DataFrame:
