@@ -19,9 +19,10 @@ from roadwatch.functions.columns import split_video_id
 from roadwatch.operators import catalogue as cat
 from roadwatch.operators import detections as shape
 from roadwatch.operators import manifest as mf
-from roadwatch.operators import clips, encounters, journeys, motion, previews, quality, summary
+from roadwatch.operators import clips, encounters, journeys, motion, previews, quality, summary, vision
 from roadwatch.operators._util import broadcast_if_small
-from roadwatch.schemas import DEFAULT_CAMERAS, DEFAULT_PERIODS
+from roadwatch.operators.regions import RegionDetector
+from roadwatch.schemas import DEFAULT_CAMERAS, DEFAULT_PERIODS, STORED_DETECTIONS_SCHEMA
 from roadwatch.session import materialize, run_folder
 from roadwatch.sources import detection_store as store
 from roadwatch.sources.message_log import TableLog, publish, read_messages
@@ -418,6 +419,52 @@ def video_read_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return found
 
 
+def _footage_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``video_id, content`` of every catalogued video whose file is in the footage table."""
+    catalogue = cat.video_catalogue(_files(spark, data_dir), DEFAULT_FOOTAGE_ROOT).select("video_id", "path")
+    return read_table(spark, data_dir, "footage").join(broadcast_if_small(catalogue), "path").select("video_id", "content")
+
+
+def resize_frames(spark: SparkSession, data_dir: str, size: tuple[int, int] = vision.DEFAULT_SIZE) -> DataFrame:
+    """Every frame of the catalogued videos, stretched to the detector's input size."""
+    return vision.extract_frames(_footage_videos(spark, data_dir), clips.decode_clip, size)
+
+
+def detect_objects(spark: SparkSession, data_dir: str, model_factory=RegionDetector) -> DataFrame:
+    """Raw boxes per frame of the catalogued videos, from the given detector in batches of 16 frames."""
+    return vision.detect_objects(_footage_videos(spark, data_dir), clips.decode_clip, model_factory)
+
+
+def preprocess_pending_videos(spark: SparkSession, data_dir: str, model_factory=RegionDetector, out_root: str | None = None,
+                              run_ts: _dt.datetime | None = None) -> DataFrame:
+    """Detect and track objects in every announced video; return the stored detections with motion."""
+    from roadwatch.plans import daily
+
+    root = out_root or run_folder(spark, "preprocess")
+    done = daily.preprocess_pending_videos(
+        spark, read_messages(spark, _log(data_dir)), read_table(spark, data_dir, "classes"), clips.decode_clip, model_factory,
+        f"{root}/detections", f"{root}/metadata", run_ts or _now(), footage=read_table(spark, data_dir, "footage"))
+    return done.stored if done else spark.createDataFrame([], STORED_DETECTIONS_SCHEMA)
+
+
+def daily_footage_run(spark: SparkSession, data_dir: str, day: str | None = None, model_factory=RegionDetector,
+                      out_root: str | None = None, run_ts: _dt.datetime | None = None, allow_failed: bool = True) -> DataFrame:
+    """One day end to end, by default the latest catalogued one; return the summary rows appended.
+
+    The day's videos are announced to a log below ``out_root`` and worked off together with
+    those that the manifest log already announces.  A failed validation is logged; unless
+    ``allow_failed``, it also stops the summary.
+    """
+    from roadwatch.plans import daily
+
+    files = _files(spark, data_dir)
+    root = out_root or run_folder(spark, "daily_run")
+    day = day or store.latest_day(cat.video_catalogue(files, DEFAULT_FOOTAGE_ROOT))
+    return daily.daily_footage_run(
+        spark, files, DEFAULT_FOOTAGE_ROOT, TableLog(f"{root}/log"), read_table(spark, data_dir, "classes"), clips.decode_clip,
+        model_factory, root, day, run_ts or _now(), allow_failed, read_messages(spark, _log(data_dir)), read_table(spark, data_dir, "footage"))
+
+
 def camera_picture_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest freeze and the darkest frame of every readable video."""
     return clips.picture_faults(read_table(spark, data_dir, "footage"))

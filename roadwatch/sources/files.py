@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The qualified paths of the folders directly below ``path``, sorted."""
+    fs, p = _fs_path(spark, path)
+    return sorted(f.getPath().toString() for f in fs.listStatus(p) if f.isDirectory())
+
+
 def stream_parquet(spark: SparkSession, path: str, schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of Parquet at ``path``: a folder whose new files are
     picked up as they arrive, or a single file (read as a one-file folder)."""

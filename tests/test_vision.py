@@ -14,7 +14,8 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from roadwatch.operators import vision
+from roadwatch.operators import regions, vision
+from roadwatch.plans import jobs
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -117,3 +118,50 @@ def test_work_list_stays_spread_after_deduplication(spark):
     assert spread.rdd.getNumPartitions() == cores
     used = spread.groupBy(F.spark_partition_id()).count().count()
     assert used > 1
+
+
+def test_regions_equal_hand_made_frame():
+    frame = np.full((480, 480), 100, np.uint8)
+    frame[10:50, 20:30] = 200  # upright
+    frame[100:120, 40:100] = 228  # lying
+    frame[300:340, 10:20] = frame[300:310, 10:60] = frame[300:340, 50:60] = 0  # one region around a gap
+    frame[400:402, 5:7] = 0  # noise
+    boxes = regions.RegionDetector()([frame, np.full((9, 9, 3), 7, np.uint8)])
+    assert [b[:4].tolist() + [int(b[5])] for b in boxes[0]] == [[20, 10, 30, 50, 0], [40, 100, 100, 120, 2], [10, 300, 60, 340, 2]]
+    assert boxes[0][1][4] == 1 and len(boxes[1]) == 0
+
+
+def test_regions_equal_flood_fill():
+    mask = np.random.default_rng(2).random((40, 50)) < 0.55
+    left, found = {(int(y), int(x)) for y, x in np.argwhere(mask)}, set()
+    while left:
+        region, edge = set(), [left.pop()]
+        while edge:
+            y, x = edge.pop()
+            region.add((y, x))
+            for near in ((y + 1, x), (y - 1, x), (y, x + 1), (y, x - 1)):
+                if near in left:
+                    left.remove(near)
+                    edge.append(near)
+        found.add(frozenset(region))
+    runs = {}
+    for row, start, end, region in zip(*regions.label_runs(mask), strict=True):
+        runs.setdefault(region, set()).update((int(row), int(x)) for x in range(start, end))
+    assert {frozenset(r) for r in runs.values()} == found
+
+
+def test_resize_interpolates_between_pixel_centres():
+    assert vision.resize(np.array([[0, 100]], np.uint8), (1, 4)).tolist() == [[0, 25, 75, 100]]
+    assert vision.resize(np.array([[0, 100], [200, 60]], np.uint8), (1, 1)).tolist() == [[90]]
+
+
+def test_footage_jobs_read_stored_clips(spark, sf0001):
+    frames = jobs.resize_frames(spark, sf0001, (24, 32))
+    clips = spark.read.parquet(f"{sf0001}/footage.parquet").where("path like '%.mp4'")
+    sizes = {(r["height"], r["width"]) for r in frames.select("height", "width").distinct().collect()}
+    assert sizes == {(24, 32)} and frames.select("video_id").distinct().count() <= clips.count()
+    boxes = jobs.detect_objects(spark, sf0001)
+    assert boxes.count() > 0 and boxes.join(frames, ["video_id", "frame_id"], "left_anti").isEmpty()
+    stored = jobs.preprocess_pending_videos(spark, sf0001)
+    assert stored.columns[:3] == ["video_id", "timestamp", "frame_id"] and not stored.isEmpty()
+    assert jobs.daily_footage_run(spark, sf0001, allow_failed=True).columns[:4] == ["date", "camera", "period", "class_name"]
