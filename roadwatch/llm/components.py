@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.session import materialize
+from roadwatch.session import discard, materialize
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -36,9 +36,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select(F.col("other").alias("node"), F.col("low").alias("other"))
         ).where("node != other").distinct()
         small = large.join(_lowest_neighbours(large), "node")
-        links = materialize(
+        before_turn, links = links, materialize(
             small.select(F.explode(F.array(F.struct(F.col("other").alias("high"), "low"), F.struct(F.col("node").alias("high"), "low"))).alias("edge"))
             .select("edge.*").where("high != low").distinct(),
             "components")
+        discard(before_turn)
     return links.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
         links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())

@@ -11,22 +11,21 @@ the first line stays.  Everything is built from Spark's own functions.
 from __future__ import annotations
 
 from itertools import combinations
+from math import comb
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.similar_sets import complete_groups, first_partners, is_crowded, similar_pairs
-from roadwatch.session import materialize
+from roadwatch.llm.similar_sets import complete_groups, first_pairs, similar_pairs
+from roadwatch.session import discard, materialize
 
-# Shorter lines say too little to be called copies of one another.
-MIN_LINE_CHARS = 20
+# Shorter lines are removed only as exact copies: one character is a large part of them.
+MIN_FUZZY_CHARS = 20
 MIN_SIMILARITY = 0.8
 # Bands take 3 of the 4 lowest and 3 of the 4 highest hashes.  They are named by their end only,
 # since an edit moves the hashes that two lines share to other positions.
 BAND_CHOICE, BAND_ROWS = 4, 3
-# Lines whose marks overlap less have few shingles in common.  Where a line has few shingles, one
-# edit changes a large part of them, so its marks say nothing.
-MIN_MARKS_IN_COMMON, MIN_MARKS = 0.4, 8
+N_BANDS = 2 * comb(BAND_CHOICE, BAND_ROWS)
 # Texts with longer stretches between spaces are in scripts without spaces.
 MAX_SHINGLE_CHARS = 24
 _GRAMS = r"(?s)(?=(.{5}))"
@@ -37,10 +36,8 @@ def _grams(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_GRAMS), F.lit(1))
 
 
-def line_bands(lines: DataFrame, line: str) -> DataFrame:
-    """``lines`` with band keys (``bands``, ``array<bigint>``) and ``marks`` in place of the text.
-
-    ``marks`` has one of 64 bits set for each shingle, a cheap first comparison.
+def line_bands(line: Column) -> Column:
+    """The band keys of a line (``array<bigint>``).
 
     Shingles are the stretches between spaces, or all 5-grams where spaces are rare.
     The hashes of short ones, which most lines share, are moved towards zero and so
@@ -53,27 +50,41 @@ def line_bands(lines: DataFrame, line: str) -> DataFrame:
     def ranks(shingles: Column) -> Column:
         return F.sort_array(F.array_distinct(F.transform(shingles, ranked)))
 
-    lowest = [F.try_element_at("ranks", F.lit(i + 1)) for i in range(BAND_CHOICE)]
-    highest = [F.try_element_at("ranks", F.lit(-i - 1)) for i in range(BAND_CHOICE)]
-    chosen = [(end, hashes) for end, ranks_there in enumerate((lowest, highest)) for hashes in combinations(ranks_there, BAND_ROWS)]
-    return (
-        lines.withColumn("ranks", ranks(F.split(F.lower(line), " ")))
-        .withColumn("ranks", F.when(F.length(line) > MAX_SHINGLE_CHARS * F.size("ranks"), ranks(_grams(F.col(line)))).otherwise(F.col("ranks")))
-        .withColumn("bands", F.array_distinct(F.array(*(F.xxhash64(F.lit(end), *hashes) for end, hashes in chosen))))
-        .withColumn("marks", F.aggregate("ranks", F.lit(0).cast("bigint"), lambda marks, rank: marks.bitwiseOR(
-            F.call_function("shiftleft", F.lit(1).cast("bigint"), rank.bitwiseAND(F.lit(63)).cast("int")))))
-        .drop("ranks", line)
-    )
+    def bands_of(ranks_there: Column) -> Column:
+        ends = ([F.try_element_at(ranks_there, F.lit(sign * (i + 1))) for i in range(BAND_CHOICE)] for sign in (1, -1))
+        return F.array(*(F.xxhash64(F.lit(end), *hashes) for end, there in enumerate(ends) for hashes in combinations(there, BAND_ROWS)))
+
+    words = F.split(F.lower(line), " ")
+    spaced = F.length(line) <= MAX_SHINGLE_CHARS * F.size(words)
+    # The ranks are worked out once, as the only element of an array.
+    return F.flatten(F.transform(F.array(F.when(spaced, ranks(words)).otherwise(ranks(_grams(line)))), bands_of))
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id, at, hash, line`` of every line that is long enough."""
+    """``id, at, hash, line`` of every line with more than white space."""
     return (
         docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n", -1)).alias("at", "line"))
-        .where(F.length("line") >= MIN_LINE_CHARS).select("id", "at", F.xxhash64("line").alias("hash"), "line")
+        .where(F.col("line").rlike(r"\S")).select("id", "at", F.xxhash64("line").alias("hash"), "line")
     )
 
 
+def _shared_bands(lines: DataFrame) -> DataFrame:
+    """``id, band, n, order``: the bands that several different lines share, of each line once.
+
+    Equal lines are merged within their task, and most bands belong to one line: they go
+    before anything is sorted.
+    """
+    keys = [f"band_{i}" for i in range(N_BANDS)]
+    long_enough = lines.where(F.length("line") >= MIN_FUZZY_CHARS).select("hash", line_bands(F.col("line")).alias("bands"))
+    once = long_enough.select("hash", *(F.get("bands", F.lit(i)).alias(key) for i, key in enumerate(keys))).groupBy("hash").agg(
+        *(F.first(key).alias(key) for key in keys))
+    bands = materialize(once.select(F.col("hash").alias("id"), F.explode(F.array_distinct(F.array(*keys))).alias("band")), "line-bands")
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    found = materialize(bands.join(shared, "band").withColumn("order", F.lit(0)), "shared-line-bands")
+    discard(bands)
+    return found
+
+
 def _line_texts(docs: DataFrame, id_col: str, text_col: str, lines: DataFrame, hashes: DataFrame) -> DataFrame:
     """``hash, line`` for the given hashes, each read from the first document that has the line."""
     places = lines.join(hashes, "hash", "left_semi").groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"))
@@ -92,30 +103,18 @@ def similar_lines(docs: DataFrame, id_col: str, text_col: str, lines: DataFrame)
 
     All lines that share a band are compared, or belong together already.
     """
-    in_band, line = Window.partitionBy("band").orderBy("hash"), F.struct("hash", "marks")
-
-    def alike(other: Column) -> Column:
-        both, either = F.col("marks").bitwiseAND(other["marks"]), F.col("marks").bitwiseOR(other["marks"])
-        few = F.least(F.bit_count("marks"), F.bit_count(other["marks"])) < MIN_MARKS
-        return (other["hash"] != F.col("hash")) & (few | (F.bit_count(both) >= MIN_MARKS_IN_COMMON * F.bit_count(either)))
-
-    partners = (
-        lines.groupBy("hash").agg(F.first(F.struct("bands", "marks")).alias("one"))
-        .select("hash", "one.marks", F.explode("one.bands").alias("band"))
-        .select("hash", "marks", first_partners(line, in_band).alias("others"), F.when(is_crowded(), F.col("band")).alias("crowded"))
-        .select("hash", F.transform(F.filter("others", alike), lambda other: other["hash"]).alias("others"), "crowded")
-        .where((F.size("others") > 0) | F.col("crowded").isNotNull())
-    )
-    partners = materialize(partners, "line-partners")
-    pairs = materialize(partners.select(F.col("hash").alias("a"), F.explode("others").alias("b")).distinct(), "line-pairs")
+    shared = _shared_bands(_lines(docs, id_col, text_col))
+    pairs = materialize(first_pairs(shared), "line-pairs")
 
     def grams_of(ids: DataFrame) -> DataFrame:
         return _line_texts(docs, id_col, text_col, lines, ids.select(F.col("id").alias("hash"))).select(
             F.col("hash").alias("id"), F.array_distinct(F.transform(_grams(F.col("line")), lambda gram: F.hash(gram))).alias("cells"))
 
     grams = materialize(grams_of(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()), "line-grams")
-    crowded = partners.where("crowded is not null").select(F.col("hash").alias("id"), F.col("crowded").alias("band"))
-    return complete_groups(similar_pairs(pairs, grams, MIN_SIMILARITY), crowded, grams_of, MIN_SIMILARITY)
+    # Every line that shares a band is in one of these pairs.
+    groups = complete_groups(similar_pairs(pairs, grams, MIN_SIMILARITY), shared, lambda ids: grams.join(ids, "id", "left_semi"), MIN_SIMILARITY)
+    discard(shared, pairs, grams)
+    return groups
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -124,25 +123,29 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Of each group of equal and similar lines, the one with the least id and, within it,
     the first place stays.  Returns one row per input row with all its columns, the text
     without its repeated lines, and ``removed_lines`` (``bigint``).  Texts that lose no line
-    stay as they are, null stays null.  Lines under 20 characters always stay.  Rows
-    that repeat an id and a text count as one document and lose the same lines.
+    stay as they are, null stays null.  Lines of white space always stay; lines under 20
+    characters go only as exact copies.  Rows that repeat an id and a text count as one
+    document and lose the same lines.
     """
-    lines = materialize(line_bands(_lines(docs, id_col, text_col), "line"), "lines")
+    lines = materialize(_lines(docs, id_col, text_col).drop("line"), "lines")
     groups = similar_lines(docs, id_col, text_col, lines)
-    grouped = lines.select("id", "at", "hash").join(groups, F.col("hash") == F.col("node"), "left").select(
+    grouped = lines.join(groups, F.col("hash") == F.col("node"), "left").select(
         "id", "at", "hash", F.coalesce("component", "hash").alias("group"))
     first = grouped.groupBy("group").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     gone = (
         grouped.join(first, "group").where(F.struct("id", "at") != F.col("first"))
-        .groupBy(F.col("id").alias("_gone_id")).agg(F.collect_set(F.xxhash64("at", "hash")).alias("_gone"))
+        .groupBy("id").agg(F.collect_set(F.xxhash64("at", "hash")).alias("gone"))
     )
-    kept = F.filter(F.split(text_col, "\n", -1), lambda line, at: ~F.array_contains("_gone", F.xxhash64(at, F.xxhash64(line))))
-    columns = [c for c in docs.columns if c not in ("removed_lines", "_gone", "_gone_id")]
-    n_lines = F.size(F.split(text_col, "\n", -1))
-    return (
-        docs.select(columns).join(gone, F.col(id_col) == F.col("_gone_id"), "left")
-        .withColumn("_kept", F.when(F.col("_gone").isNotNull(), kept))
-        .withColumn("removed_lines", F.when(F.col("_kept").isNotNull(), n_lines - F.size("_kept")).otherwise(0).cast("bigint"))
-        .withColumn(text_col, F.when(F.col("removed_lines") > 0, F.array_join("_kept", "\n")).otherwise(F.col(text_col)))
-        .select(*columns, "removed_lines")
+    # The input's columns travel as one, so that none can clash with those added here.
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    text = F.col("row")[text_col]
+    kept = F.filter(F.split(text, "\n", -1), lambda line, at: ~F.array_contains("gone", F.xxhash64(at, F.xxhash64(line))))
+    found = (
+        rows.join(gone, F.col("row")[id_col] == F.col("id"), "left")
+        .withColumn("kept", F.when(F.col("gone").isNotNull(), kept))
+        .withColumn("removed", F.coalesce(F.size(F.split(text, "\n", -1)) - F.size("kept"), F.lit(0)).cast("bigint"))
     )
+    shortened = F.when(F.col("removed") > 0, F.array_join("kept", "\n")).otherwise(text)
+    return found.select(
+        *((shortened if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns if c != "removed_lines"),
+        F.col("removed").alias("removed_lines"))

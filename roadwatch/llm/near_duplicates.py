@@ -15,12 +15,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.llm.columns import text_function
-from roadwatch.llm.similar_sets import complete_groups, first_partners, is_crowded, similar_pairs
-from roadwatch.session import materialize
+from roadwatch.llm.similar_sets import complete_groups, first_pairs, similar_pairs
+from roadwatch.session import discard, materialize
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -134,36 +134,27 @@ def _cells(text: Column) -> Column:
     return text_function(lambda: lambda value: shingle_cells(value or "").view(np.int64), "array<bigint>", pa.list_(pa.int64()))(text)
 
 
-def _partners(texts: DataFrame) -> DataFrame:
-    """``content, others, crowded``: for each text and band, the texts to compare first, and the band if it is crowded.
+def _shared_bands(texts: DataFrame) -> DataFrame:
+    """``id, band, n, order``: the bands that several different texts share.
 
     Copies that were edited in different places resemble their original more than each
     other.  The original shares bands with most of them, so it comes first in a band.
     """
-    bands = texts.groupBy("content").agg(F.first("bands").alias("bands")).select("content", F.explode("bands").alias("band"))
+    bands = texts.groupBy("content").agg(F.first("bands").alias("bands")).select(F.col("content").alias("id"), F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = materialize(bands.join(shared, "band"), "shared-bands")
-    weights = shared.groupBy("content").agg(F.sum("n").alias("weight"))
-    in_band = Window.partitionBy("band").orderBy(F.desc("weight"), "content")
-    partners = shared.join(weights, "content").select(
-        "content", first_partners(F.col("content"), in_band).alias("others"), F.when(is_crowded(), F.col("band")).alias("crowded"))
-    return materialize(partners, "text-partners")
+    weights = shared.groupBy("id").agg((-F.sum("n")).alias("order"))
+    return materialize(shared.join(weights, "id"), "ordered-bands")
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The group of every document: one row per input row with its id and ``class_id``.
-
-    ``class_id`` is the least id of the group.  Equal texts belong together, and so do texts
-    whose weighted Jaccard similarity of five-word shingles is 0.8 or more, also over
-    several steps.  Null texts and texts without words are alone: their class is their own
-    id.  Rows that repeat an id are treated like other rows; null ids come last.
-    """
+def _grouped_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id, content, group`` of every row: the hash of its text and of its group, null for texts without words."""
     texts = materialize(
         docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("content"), _bands(F.col(text_col)).alias("bands")),
         "text-bands")
     worded = texts.where("bands is not null")
-    partners = _partners(worded)
-    pairs = materialize(partners.select(F.col("content").alias("a"), F.explode("others").alias("b")).where("a != b").distinct(), "text-pairs")
+    shared = _shared_bands(worded)
+    pairs = materialize(first_pairs(shared), "text-pairs")
     contents = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
     # Each text is read from one of its documents, so a large group of copies is not moved.
     places = worded.select("id", "content").join(contents, "content", "left_semi").groupBy("content").agg(F.min("id").alias("id"))
@@ -171,20 +162,48 @@ def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str) -> DataFr
     cells = materialize(
         sources.join(places, "id").where(F.xxhash64("text") == F.col("content")).dropDuplicates(["content"])
         .select(F.col("content").alias("id"), _cells(F.col("text")).alias("cells")), "text-cells")
-    crowded = partners.where("crowded is not null").select(F.col("content").alias("id"), F.col("crowded").alias("band"))
     groups = complete_groups(
-        similar_pairs(pairs, cells, MIN_SIMILARITY), crowded, lambda ids: cells.join(ids, "id", "left_semi"), MIN_SIMILARITY)
-    grouped = worded.select("id", "content").join(groups, F.col("content") == F.col("node"), "left").select(
-        "id", F.coalesce("component", "content").alias("group"))
+        similar_pairs(pairs, cells, MIN_SIMILARITY), shared, lambda ids: cells.join(ids, "id", "left_semi"), MIN_SIMILARITY)
+    discard(shared, pairs, cells)
+    return texts.join(groups, F.col("content") == F.col("node"), "left").select(
+        "id", "content", F.when(F.col("bands").isNotNull(), F.coalesce("component", "content")).alias("group"))
+
+
+def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The group of every document: one row per input row with its id and ``class_id``.
+
+    ``class_id`` is the least id of the group.  Equal texts belong together, and so do texts
+    whose weighted Jaccard similarity of five-word shingles is 0.8 or more, also over
+    several steps.  Null texts and texts without words are alone: their class is their own
+    id.  Rows that repeat an id are treated like other rows; null ids come last.
+    """
+    texts = _grouped_texts(docs, id_col, text_col)
+    grouped = texts.where("group is not null")
     least = grouped.groupBy("group").agg(F.min("id").alias("class_id"), F.count("*").alias("n"))
     several = grouped.join(least.where("n > 1"), "group").select("id", "class_id")
     alone = least.where("n = 1").select(F.col("class_id").alias("id"), "class_id")
-    wordless = texts.where("bands is null").select("id", F.col("id").alias("class_id"))
+    wordless = texts.where("group is null").select("id", F.col("id").alias("class_id"))
     return several.unionByName(alone).unionByName(wordless).withColumnRenamed("id", id_col)
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without near-duplicates: of each group the one with the least id, with all its columns."""
-    groups = near_duplicate_groups(docs, id_col, text_col)
-    dropped = groups.where(F.col(id_col) != F.col("class_id")).select(F.col(id_col).alias("_dropped"))
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    """The documents without near-duplicates: of each group the row with the least id, with all its columns.
+
+    Rows are told apart by id and text, so a text that shares its id with a removed one stays.
+    Of rows equal in both, one stays.  Null texts and texts without words all stay.
+    """
+    grouped = materialize(_grouped_texts(docs, id_col, text_col).where("group is not null"), "grouped-texts")
+    row = F.struct(F.isnull("id").alias("no_id"), "id", "content")
+    first = grouped.groupBy("group").agg(F.min(row).alias("first"), F.count("*").alias("n")).where("n > 1")
+    again = grouped.join(first, "group").select("id", "content", row.eqNullSafe(F.col("first")).alias("is_first"))
+    dropped = again.where("not is_first").select("id", "content").distinct()
+
+    def same(found: DataFrame) -> Column:
+        return docs[id_col].eqNullSafe(found["id"]) & (F.xxhash64(docs[text_col]) == found["content"])
+
+    kept = docs.join(dropped, same(dropped), "left_anti")
+    repeated = again.where("is_first").groupBy("id", "content").agg(F.count("*").alias("n")).where("n > 1").select("id", "content")
+    if repeated.isEmpty():
+        return kept
+    one = docs.join(repeated, same(repeated), "left_semi").dropDuplicates([id_col, text_col])
+    return kept.join(repeated, same(repeated), "left_anti").unionByName(one)

@@ -1,38 +1,35 @@
 """Grouping sets by Jaccard similarity, once bands have brought likely partners together.
 
-In a band of few sets every set is compared with every other.  In a crowded band
-each is first compared with two others, which joins the copies of one original at
-little cost.  Where a crowded band still holds several groups, all similar pairs
-between its groups are then found exactly: two sets can only be similar when they share
-one of their rarest members, so sets that have merely a template in common never meet.
+Every set of a band is first compared with two others, which joins the copies of one
+original at little cost.  Then only sets of different groups are compared: all of them in a
+band of few sets, and in a crowded band all similar pairs are found exactly.  Two sets can
+only be similar when they share one of their rarest members, so sets that have merely a
+template in common never meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.llm.components import connected_components
-from roadwatch.session import materialize
+from roadwatch.session import discard, materialize
 
 # Bands with more sets than this are crowded.
 FEW = 16
+# With two partners each, all sets of such a band have been compared.
+_SETTLED = 3
 # Products of sizes and similarities are rounded; a pair too many is compared, none is missed.
 _ROUNDING = 1e-6
 
 
-def first_partners(item: Column, order: WindowSpec) -> Column:
-    """The items of a band that each is compared with first; ``order`` is by band and sorted."""
-    before = F.collect_list(item).over(order.rowsBetween(1 - FEW, -1))
-    two = F.array_compact(F.array(F.lag(item).over(order), F.first(item).over(order)))
-    return F.when(is_crowded(), two).otherwise(before)
-
-
-def is_crowded() -> Column:
-    """Whether the row's ``band`` holds more than a few rows."""
-    return F.count("*").over(Window.partitionBy("band")) > FEW
+def first_pairs(members: DataFrame) -> DataFrame:
+    """``a, b``: each set of a band (``id, band, order``) with the first set of the band and the one before it."""
+    in_band = Window.partitionBy("band").orderBy("order", "id")
+    partners = F.array_compact(F.array(F.first("id").over(in_band), F.lag("id").over(in_band)))
+    return members.select(F.col("id").alias("a"), partners.alias("partners")).select("a", F.explode("partners").alias("b")).where("a != b").distinct()
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
@@ -45,13 +42,12 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     )
 
 
-def pairs_between_groups(sets: DataFrame, least: float) -> DataFrame:
-    """``a, b``: every pair of sets (``id, group, cells``) of different groups that can be similar enough.
+def _rare_members(sets: DataFrame, least: float) -> DataFrame:
+    """``id, group, size, cell, in_largest, behind``: the members by which sets of different groups can meet.
 
     Members are ordered from rare to frequent; those that only one group has come first
     and match nothing.  Of two similar sets, the first common member leaves enough
-    members behind it in both, so only members near the front are joined.  Within the largest
-    group that has a member, nothing is joined.
+    members (``behind``) after it in both, so only members near the front are returned.
     """
     weights = sets.groupBy("group").agg(F.count("*").alias("weight"))
     members = sets.join(weights, "group").select("id", "group", "weight", F.size("cells").alias("size"), F.explode("cells").alias("cell"))
@@ -67,7 +63,25 @@ def pairs_between_groups(sets: DataFrame, least: float) -> DataFrame:
         .select("id", "group", "size", "one.cell", "one.in_largest", (F.col("n_shared") - F.col("at")).alias("behind"))
         .where(F.col("behind") >= least * F.col("size") - _ROUNDING)
     )
-    front = materialize(front, "rare-members")
+    return materialize(front, "rare-members")
+
+
+def _likely_pairs(front: DataFrame) -> DataFrame:
+    """``a, b``: each set with one of another group for every rare member that they share.
+
+    Most sets that belong to a large group are joined to it here, without meeting all of it.
+    """
+    one = F.struct("group", "id")
+    ends = front.groupBy("cell").agg(F.min(one).alias("low"), F.max(one).alias("high"))
+    other = F.when(F.col("low.group") != F.col("group"), F.col("low.id")).otherwise(F.col("high.id"))
+    return front.join(ends, "cell").select(F.col("id").alias("a"), other.alias("b")).distinct()
+
+
+def _all_pairs(front: DataFrame, least: float) -> DataFrame:
+    """``a, b``: every pair of sets of different groups that can be similar enough.
+
+    Within the largest group that has a member, nothing is joined.
+    """
     # The smaller set of a pair needs its first common member still nearer the front.
     nearer = front.where(F.col("behind") >= 2 * least / (1 + least) * F.col("size") - _ROUNDING)
 
@@ -81,18 +95,43 @@ def pairs_between_groups(sets: DataFrame, least: float) -> DataFrame:
     return meet(nearer.where("not in_largest"), front).union(meet(nearer.where("in_largest"), front.where("not in_largest"))).distinct()
 
 
-def complete_groups(links: DataFrame, crowded: DataFrame, sets_of: Callable[[DataFrame], DataFrame], least: float) -> DataFrame:
-    """``node, component`` after also linking all similar sets that share a crowded band.
+def _joined(groups: DataFrame, more: DataFrame) -> DataFrame:
+    """The groups (``node, component``) after also linking the pairs in ``more``."""
+    joined = materialize(connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)), "groups")
+    discard(groups)
+    return joined
+
+
+def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows with an ``id`` and their ``group``; a set without links is its own group."""
+    return members.join(groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id")).drop("node", "component")
+
+
+def complete_groups(links: DataFrame, members: DataFrame, sets_of: Callable[[DataFrame], DataFrame], least: float) -> DataFrame:
+    """``node, component`` after linking all similar sets that share a band.
 
-    ``links`` (``a, b``) are the similar pairs known so far, ``crowded`` holds ``id, band``, and
-    ``sets_of`` returns ``id, cells`` for a table with the ids wanted.
+    ``links`` (``a, b``) are the similar pairs among ``first_pairs``, ``members`` holds ``id, band, n`` (sets of the
+    band), and ``sets_of`` returns ``id, cells`` for a table with the ids wanted.
     """
     groups = materialize(connected_components(links), "groups")
-    grouped = crowded.join(groups, F.col("id") == F.col("node"), "left").select("id", "band", F.coalesce("component", "id").alias("group"))
+    grouped = _with_groups(members.where(F.col("n") > _SETTLED), groups)
     mixed = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    unsettled = materialize(grouped.join(mixed, "band", "left_semi").select("id", "group").distinct(), "unsettled-sets")
-    if unsettled.isEmpty():
-        return groups
-    sets = materialize(sets_of(unsettled.select("id")).join(unsettled, "id"), "unsettled-cells")
-    more = similar_pairs(pairs_between_groups(sets, least), sets, least)
-    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    open_rows = materialize(grouped.join(mixed, "band", "left_semi"), "unsettled-sets")
+    before = Window.partitionBy("band").orderBy("id").rowsBetween(1 - FEW, -1)
+    few = open_rows.where(F.col("n") <= FEW).withColumn("others", F.collect_list(F.struct("id", "group")).over(before))
+    pairs = few.select(F.col("id").alias("a"), F.explode(F.filter("others", lambda other: other["group"] != F.col("group"))).alias("other"))
+    pairs = materialize(pairs.select("a", F.col("other.id").alias("b")).distinct(), "unsettled-pairs")
+    if not pairs.isEmpty():
+        sets = materialize(sets_of(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()), "unsettled-cells")
+        groups = _joined(groups, similar_pairs(pairs, sets, least))
+        discard(sets)
+    crowded = open_rows.where(F.col("n") > FEW).select("id").distinct()
+    if not crowded.isEmpty():
+        sets = materialize(sets_of(crowded), "unsettled-cells")
+        for pairs_of in (_likely_pairs, lambda front: _all_pairs(front, least)):
+            front = _rare_members(_with_groups(sets, groups), least)
+            groups = _joined(groups, similar_pairs(pairs_of(front), sets, least))
+            discard(front)
+        discard(sets)
+    discard(open_rows, pairs)
+    return groups

@@ -178,8 +178,9 @@ def test_repeated_and_similar_lines_keep_their_first_place(spark):
     found = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.drop_repeated_lines(df).collect()}
     for a, b in zip(originals, copies):
         assert len(_grams(a) & _grams(b)) >= 0.8 * len(_grams(a) | _grams(b))
-    for i, text in docs[:40]:
-        assert found[i] == (text, 0)
+    assert found[0] == (docs[0][1], 0)
+    for i, text in docs[1:40]:
+        assert found[i] == (text.replace("\nshort line", ""), 1)
     assert [found[100 + i] for i in range(20)] == [("", 2)] * 20
     assert found[300] == (None, 0) and found[301] == ("", 0)
     assert found[302][1] == 0 and found[303][1] == 1
@@ -258,3 +259,22 @@ def test_mixing_odd_tables(spark):
     mixed = source_mix.mixed_documents(docs)
     assert mixed.columns == docs.columns
     assert {r.text for r in mixed.collect()} == {"one two"}
+
+
+def test_rows_that_repeat_ids_keep_their_own_texts(spark):
+    words = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, words), (2, words), (2, "a text of its own, which stays"), (3, "twice the same row"), (3, "twice the same row"), (None, words), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").withColumn("content", F.lit(1)).withColumn("_dropped", F.lit(2))
+    kept = near_duplicates.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"], r["text"] or "") for r in kept.collect()) == [
+        (1, words), (2, "a text of its own, which stays"), (3, "twice the same row"), (4, ""), (4, "")]
+
+
+def test_short_copied_lines_go_and_no_column_clashes(spark):
+    docs = spark.createDataFrame([(1, "Menu\nfirst"), (2, "Menu\n\nsecond"), (3, "  \nMenu.")], "doc_id int, text string")
+    docs = docs.withColumn("_kept", F.lit("mine")).withColumn("gone", F.lit(1)).withColumn("id", F.lit(9))
+    found = line_dedup.drop_repeated_lines(docs)
+    assert found.columns == [*docs.columns, "removed_lines"]
+    assert sorted((r["doc_id"], r["text"], r["_kept"], r["removed_lines"]) for r in found.collect()) == [
+        (1, "Menu\nfirst", "mine", 0), (2, "\nsecond", "mine", 1), (3, "  \nMenu.", "mine", 0)]
