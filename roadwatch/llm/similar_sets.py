@@ -66,17 +66,6 @@ def _rare_members(sets: DataFrame, least: float) -> DataFrame:
     return materialize(front, "rare-members")
 
 
-def _likely_pairs(front: DataFrame) -> DataFrame:
-    """``a, b``: each set with one of another group for every rare member that they share.
-
-    Most sets that belong to a large group are joined to it here, without meeting all of it.
-    """
-    one = F.struct("group", "id")
-    ends = front.groupBy("cell").agg(F.min(one).alias("low"), F.max(one).alias("high"))
-    other = F.when(F.col("low.group") != F.col("group"), F.col("low.id")).otherwise(F.col("high.id"))
-    return front.join(ends, "cell").select(F.col("id").alias("a"), other.alias("b")).distinct()
-
-
 def _all_pairs(front: DataFrame, least: float) -> DataFrame:
     """``a, b``: every pair of sets of different groups that can be similar enough.
 
@@ -95,18 +84,34 @@ def _all_pairs(front: DataFrame, least: float) -> DataFrame:
     return meet(nearer.where("not in_largest"), front).union(meet(nearer.where("in_largest"), front.where("not in_largest"))).distinct()
 
 
-def _joined(groups: DataFrame, more: DataFrame) -> DataFrame:
-    """The groups (``node, component``) after also linking the pairs in ``more``."""
-    joined = materialize(connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)), "groups")
-    discard(groups)
-    return joined
-
-
 def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Rows with an ``id`` and their ``group``; a set without links is its own group."""
     return members.join(groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id")).drop("node", "component")
 
 
+def _open_rows(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``id, band, n, group`` of the bands that hold several groups."""
+    grouped = _with_groups(members.select("id", "band", "n"), groups)
+    mixed = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    return materialize(grouped.join(mixed, "band", "left_semi"), "unsettled-sets")
+
+
+def _pairs_in_few(rows: DataFrame) -> DataFrame:
+    """``a, b``: all sets of different groups in each band."""
+    before = Window.partitionBy("band").orderBy("id").rowsBetween(1 - FEW, -1)
+    met = rows.withColumn("others", F.collect_list(F.struct("id", "group")).over(before))
+    others = F.explode(F.filter("others", lambda other: other["group"] != F.col("group"))).alias("other")
+    return met.select(F.col("id").alias("a"), others).select("a", F.col("other.id").alias("b")).distinct()
+
+
+def _pairs_with_centres(rows: DataFrame) -> DataFrame:
+    """``a, b``: each set of a band with one of the band's first and one of its last group, unless it belongs to it."""
+    one = F.struct("group", "id")
+    centres = rows.groupBy("band").agg(F.array(F.min(one), F.max(one)).alias("centres"))
+    met = rows.join(centres, "band").select("id", "group", F.explode("centres").alias("centre"))
+    return met.where("group != centre.group").select(F.col("id").alias("a"), F.col("centre.id").alias("b")).distinct()
+
+
 def complete_groups(links: DataFrame, members: DataFrame, sets_of: Callable[[DataFrame], DataFrame], least: float) -> DataFrame:
     """``node, component`` after linking all similar sets that share a band.
 
@@ -114,24 +119,25 @@ def complete_groups(links: DataFrame, members: DataFrame, sets_of: Callable[[Dat
     band), and ``sets_of`` returns ``id, cells`` for a table with the ids wanted.
     """
     groups = materialize(connected_components(links), "groups")
-    grouped = _with_groups(members.where(F.col("n") > _SETTLED), groups)
-    mixed = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    open_rows = materialize(grouped.join(mixed, "band", "left_semi"), "unsettled-sets")
-    before = Window.partitionBy("band").orderBy("id").rowsBetween(1 - FEW, -1)
-    few = open_rows.where(F.col("n") <= FEW).withColumn("others", F.collect_list(F.struct("id", "group")).over(before))
-    pairs = few.select(F.col("id").alias("a"), F.explode(F.filter("others", lambda other: other["group"] != F.col("group"))).alias("other"))
-    pairs = materialize(pairs.select("a", F.col("other.id").alias("b")).distinct(), "unsettled-pairs")
+
+    def also(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        joined = materialize(connected_components(known.union(similar_pairs(pairs, sets, least))), "groups")
+        discard(groups)
+        return joined
+
+    rows = _open_rows(members.where(F.col("n") > _SETTLED), groups)
+    crowded = rows.where(F.col("n") > FEW)
+    pairs = materialize(_pairs_in_few(rows.where(F.col("n") <= FEW)).union(_pairs_with_centres(crowded)).distinct(), "unsettled-pairs")
     if not pairs.isEmpty():
         sets = materialize(sets_of(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()), "unsettled-cells")
-        groups = _joined(groups, similar_pairs(pairs, sets, least))
-        discard(sets)
-    crowded = open_rows.where(F.col("n") > FEW).select("id").distinct()
-    if not crowded.isEmpty():
-        sets = materialize(sets_of(crowded), "unsettled-cells")
-        for pairs_of in (_likely_pairs, lambda front: _all_pairs(front, least)):
-            front = _rare_members(_with_groups(sets, groups), least)
-            groups = _joined(groups, similar_pairs(pairs_of(front), sets, least))
-            discard(front)
+        groups = also(pairs, sets)
         discard(sets)
-    discard(open_rows, pairs)
+    left = _open_rows(crowded, groups)
+    if not left.isEmpty():
+        sets = materialize(sets_of(left.select("id").distinct()), "unsettled-cells")
+        front = _rare_members(_with_groups(sets, groups), least)
+        groups = also(_all_pairs(front, least), sets)
+        discard(front, sets)
+    discard(rows, pairs, left)
     return groups
