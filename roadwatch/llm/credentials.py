@@ -2,8 +2,8 @@
 
 Patterns find candidate secrets.  A credential that works belongs to somebody, so
 it stands in one owner's texts; a sample key from a manual is copied by many.  The
-candidates' hashes are therefore counted over the whole corpus by distinct owner
-and by distinct repository.
+candidates' hashes are therefore counted over the whole corpus by distinct owner,
+repository and text.
 """
 
 from __future__ import annotations
@@ -79,42 +79,43 @@ def candidates(text: Column) -> Column:
 
 
 def find_secrets(docs: DataFrame, id_col: str, text_col: str, owner_col: str, repository_col: str | None = None,
-                 shared_from: int = 2) -> DataFrame:
-    """Secrets of every text, each with how many owners and repositories hold its value.
+                 shared_from: int = 2, widespread_from: int = 10) -> DataFrame:
+    """Secrets of every text, each with how many owners, repositories and texts hold its value.
 
     Returns one row per input row: the id, and ``secrets``, an array of
-    ``struct<kind, rank, start, end, value_hash, owners, repositories, live>``.  A value
-    held by ``shared_from`` or more owners is a copied example (``live`` false).  A run
-    that only looks random (kind ``key``) is reported when live, and dropped when
-    shared, since identifiers that many sites repeat are no secrets.  Texts without
-    secrets and null texts have an empty array; a null owner counts as one more owner.
-    Without a repository column every id is a repository.  Values leave the texts only
-    as hashes.
+    ``struct<kind, rank, start, end, value_hash, owners, repositories, texts, live>``.  A
+    value is a copied example (``live`` false) where ``shared_from`` or more owners hold it
+    in as many different texts, or where one owner has it in ``widespread_from`` or more
+    repositories and texts.  Equal texts count once, so a mirrored document does not make its
+    key an example.  Every secret is listed, live or not.  Texts without secrets and null
+    texts have an empty array; a null owner counts as one more owner.  Without a repository
+    column every id is a repository.  Values leave the texts only as hashes.
     """
+    text = F.col(text_col)
     found = materialize(
         docs.select(
             F.monotonically_increasing_id().alias("row"),
             F.col(id_col).alias("id"),
             F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
-            F.col(repository_col or id_col).cast("string").alias("repository"),
-            candidates(F.col(text_col)).alias("found"),
+            F.coalesce(F.col(repository_col or id_col).cast("string"), F.lit("")).alias("repository"),
+            F.xxhash64(text).alias("content"),
+            candidates(text).alias("found"),
         ).withColumn("found", F.transform("found", lambda s: s.withField("value", F.sha2(s["value"], 256)))),
         "credentials",
     )
-    hits = found.where(F.size("found") > 0).select("row", "id", "owner", "repository", F.explode("found").alias("hit"))
-    spread = (
-        hits.groupBy(F.col("hit.value").alias("value"), "owner", "repository").agg(F.count("*").alias("times"))
-        .groupBy("value", "owner").agg(F.count("*").alias("repositories"))
-        .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    )
+    hits = found.where(F.size("found") > 0).select("row", "id", "owner", "repository", "content", F.explode("found").alias("hit"))
+    spread = hits.groupBy(F.col("hit.value").alias("value")).agg(
+        F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"),
+        F.count_distinct("content").alias("texts"))
+    shared = (F.col("owners") >= shared_from) & (F.col("texts") >= shared_from)
+    widespread = (F.col("repositories") >= widespread_from) & (F.col("texts") >= widespread_from)
     judged = (
         hits.join(spread, F.col("hit.value") == spread["value"])
         .select("row", "id", F.struct(
             F.col("hit.kind").alias("kind"), F.col("hit.rank").alias("rank"), F.col("hit.start").alias("start"),
-            F.col("hit.end").alias("end"), F.col("hit.value").alias("value_hash"), "owners", "repositories",
-            (F.col("owners") < shared_from).alias("live")).alias("secret"))
-        .groupBy("row").agg(F.first("id").alias("id"), F.collect_list("secret").alias("secrets"))
-        .select("id", F.filter("secrets", lambda s: (s["kind"] != "key") | s["live"]).alias("secrets"))
+            F.col("hit.end").alias("end"), F.col("hit.value").alias("value_hash"), "owners", "repositories", "texts",
+            (~(shared | widespread)).alias("live")).alias("secret"))
+        .groupBy("row").agg(F.first("id").alias("id"), F.collect_list("secret").alias("secrets")).drop("row")
     )
     kind = judged.schema["secrets"].dataType
     clean = found.where(F.size("found") == 0).select("id", F.array().cast(kind).alias("secrets"))

@@ -24,6 +24,20 @@ LICENSE_PHRASES = {
     "mit": "mit license",
 }
 
+_BSD_CONDITIONS = """redistribution and use in source and binary forms with or without modification are permitted provided
+    that the following conditions are met <<beginOptional>> 1 <<endOptional>> redistributions of source code must retain the
+    above copyright notice this list of conditions and the following disclaimer <<beginOptional>> 2 <<endOptional>>
+    redistributions in binary form must reproduce the above copyright notice this list of conditions and the following
+    disclaimer in the documentation and or other materials provided with the distribution"""
+_BSD_DISCLAIMER = """this software is provided by <<var;max=12>> as is and any express or implied warranties including but not
+    limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event
+    shall <<var;max=12>> be liable for any direct indirect incidental special exemplary or consequential damages including
+    but not limited to procurement of substitute goods or services loss of use data or profits or business interruption
+    however caused and on any theory of liability whether in contract strict liability or tort including negligence or
+    otherwise arising in any way out of the use of this software even if advised of the possibility of such damage"""
+_GPL_NOTICE = """under the <<beginOptional>> terms of the <<endOptional>> gnu general public license <<beginOptional>> as
+    published by the free software foundation <<endOptional>> <<beginOptional>> either <<endOptional>>"""
+
 # Notices and licence texts, as published by their authors, with the parts that vary marked.
 LICENSE_TEMPLATES = {
     "all-rights-reserved": "all rights reserved",
@@ -31,19 +45,22 @@ LICENSE_TEMPLATES = {
         file except in compliance with the license you may obtain a copy of the license at <<var;max=8>> unless
         required by applicable law or agreed to in writing software distributed under the license is distributed on
         an as is basis without warranties or conditions of any kind either express or implied <<endOptional>>""",
-    "bsd": """redistribution and use in source and binary forms with or without modification are permitted provided
-        that the following conditions are met""",
+    "bsd-2-clause": f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}",
+    "bsd-3-clause": f"""{_BSD_CONDITIONS} <<beginOptional>> 3 <<endOptional>> neither the name of <<var;max=12>> nor the names
+        of <<var;max=3>> contributors may be used to endorse or promote products derived from this software without
+        specific prior written permission {_BSD_DISCLAIMER}""",
     "cc-by-4.0": "<<beginOptional>> licensed under <<endOptional>> cc by 4 0",
     "cc-by-nc-4.0": "<<beginOptional>> licensed under <<endOptional>> cc by nc 4 0",
     "cc-by-sa-4.0": "<<beginOptional>> licensed under <<endOptional>> cc by sa 4 0",
-    "gpl-2.0": """licensed under the <<beginOptional>> terms of the <<endOptional>> gnu general public license
-        <<beginOptional>> as published by the free software foundation <<endOptional>>
-        <<beginOptional>> either <<endOptional>> version 2""",
-    "gpl-3.0": """licensed under the <<beginOptional>> terms of the <<endOptional>> gnu general public license
-        <<beginOptional>> as published by the free software foundation <<endOptional>>
-        <<beginOptional>> either <<endOptional>> version 3""",
-    "isc": """permission to use copy modify and or distribute this software for any purpose with or without fee is
-        hereby granted provided that the above copyright notice and this permission notice appear in all copies""",
+    "gpl-2.0": f"{_GPL_NOTICE} version 2",
+    "gpl-3.0": f"{_GPL_NOTICE} version 3",
+    "isc": """permission to use copy modify and <<beginOptional>> or <<endOptional>> distribute this software for any
+        purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice
+        appear in all copies the software is provided as is and <<var;max=8>> disclaims all warranties with regard to this
+        software including all implied warranties of merchantability and fitness in no event shall <<var;max=8>> be liable
+        for any special direct indirect or consequential damages or any damages whatsoever resulting from loss of use data
+        or profits whether in an action of contract negligence or other tortious action arising out of or in connection
+        with the use or performance of this software""",
     "mit-notice": "<<beginOptional>> released <<endOptional>> under the mit license",
     "mit-text": """permission is hereby granted free of charge to any person obtaining a copy of this software and
         associated documentation files the software to deal in the software without restriction including without

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.llm.columns import text_function
+from roadwatch.session import materialize
 
 # Frequent function words of each language, in no particular order.
 COMMON_WORDS = {
@@ -26,7 +27,6 @@ COMMON_WORDS = {
     "es": "de la que el en y a los se del las un por con no una su para es al lo como más o",
     "fr": "de la le et les des en un du une que est pour qui dans a par plus pas au sur ne se ce",
 }
-OTHER = "other"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # Distances from 0 (alike) to 1 (nothing in common), set on labelled documents.  Few words
@@ -34,9 +34,11 @@ MAX_REPEATED_PERCENT = 50
 MAX_CHARACTER_DISTANCE = 0.33
 MAX_WORD_DISTANCE = 0.265
 CHANCE_WORD_DISTANCE = 0.5
+# A language is a reference from this many characters on, if it also holds this share of the corpus.
+MIN_REFERENCE_CHARACTERS = 5_000
+MIN_REFERENCE_SHARE = 1e-4
 
 _WORDS = {lang: [w.encode() for w in words.split()] for lang, words in COMMON_WORDS.items()}
-_WORDS[OTHER] = []
 _SYMBOLS = b"#*$%&|<>"
 _CLASSES = ("lower", "upper", "digit", "space", "line", "stop", "symbol", "other punctuation", "not ASCII")
 
@@ -67,7 +69,7 @@ def _character_histogram(data: bytes) -> np.ndarray:
 def _word_histogram(words: list[bytes], lang: str) -> np.ndarray:
     """Counts of the language's common words, then of all other words."""
     seen = Counter(words)
-    common = [seen[w] for w in _WORDS[lang]]
+    common = [seen[w] for w in _WORDS.get(lang, [])]
     return np.array([*common, len(words) - sum(common)], float)
 
 
@@ -82,39 +84,39 @@ def distance(p: np.ndarray, q: np.ndarray) -> float:
     return float(np.sqrt(max(0.0, bits.sum() / 2)))
 
 
-def _language(lang: str | None) -> str:
-    return lang if lang in COMMON_WORDS else OTHER
-
-
 def language_references(docs: DataFrame, text_col: str, lang_col: str) -> dict[str, tuple[list[float], list[float]]]:
     """Character-class and common-word histograms of each language, summed over all documents.
 
     Each task adds up its own rows first, so a few rows per task and language are
-    shuffled, whatever the corpus's size.  Documents of unknown or null language share one
-    reference without common words.
+    shuffled, whatever the corpus's size.  Documents of null language share one reference.
+    A language without a word list has one of characters only.  A language with less than
+    ``MIN_REFERENCE_CHARACTERS``, or less than ``MIN_REFERENCE_SHARE`` of the corpus, has no
+    reference; the share bounds how many there can be, whatever stands in the column.
     """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, list[np.ndarray]] = {}
         for batch in batches:
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                data, lang = (text or "").encode(), _language(lang)
+                data, lang = (text or "").encode(), lang or ""
                 parts = _character_histogram(data), _word_histogram(data.split(), lang)
                 sums[lang] = [a + b for a, b in zip(sums[lang], parts, strict=True)] if lang in sums else [*parts]
-        rows = [(lang, part, i, float(v)) for lang, parts in sums.items() for part, h in enumerate(parts) for i, v in enumerate(h)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, (pa.string(), pa.int32(), pa.int32(), pa.float64()), strict=True)],
-            ["lang", "part", "bin", "n"])
+            [pa.array(sums, pa.string()), *(pa.array([parts[i].tolist() for parts in sums.values()], pa.list_(pa.float64())) for i in (0, 1))],
+            ["lang", "characters", "words"])
 
+    bins = {"characters": len(_CLASSES), "words": 1 + max(map(len, _WORDS.values()))}
     sums = (
         docs.select(F.col(text_col).cast("string"), F.col(lang_col).cast("string"))
-        .mapInArrow(add_up, "lang string, part int, bin int, n double")
-        .groupBy("lang", "part", "bin").agg(F.sum("n").alias("n"))
+        .mapInArrow(add_up, "lang string, characters array<double>, words array<double>")
+        .groupBy("lang").agg(*(
+            F.array(*(F.sum(F.get(part, F.lit(i))) for i in range(n))).alias(part) for part, n in bins.items()))
+        .withColumn("size", F.aggregate("characters", F.lit(0.0), lambda total, n: total + n))
     )
-    out = {lang: ([0.0] * len(_CLASSES), [0.0] * (len(words) + 1)) for lang, words in _WORDS.items()}
-    for row in sums.collect():  # at most one row per supported language and bin
-        out[row.lang][row.part][row.bin] = row.n
-    return out
+    sums = materialize(sums, "languages")
+    least = MIN_REFERENCE_SHARE * (sums.agg(F.sum("size")).first()[0] or 0)
+    large = sums.where(F.col("size") >= max(least, MIN_REFERENCE_CHARACTERS)).collect()
+    return {row.lang: (row.characters, row.words[: 1 + len(_WORDS.get(row.lang, []))]) for row in large}
 
 
 def repeated_words(words: list[bytes], width: int = 3) -> int:
@@ -144,20 +146,21 @@ def measure(text: Column, lang: Column, references: dict) -> Column:
     ``base_failed`` (under 50 words, or over half of them inside repeated three-word
     windows) and ``kept``.  Shorter texts fail by the first rule, so a divergence is
     judged only where the text is long enough for a histogram.  Null texts count as
-    empty and fail; documents without a known language are compared by characters alone.
+    empty and fail.  Languages without a word list are compared by characters alone, and
+    those without a reference are judged by the counting rules.
     """
 
     def make():
         known = {k: tuple(np.array(h) for h in parts) for k, parts in references.items()}
 
         def each(value: str | None, language: str | None) -> dict:
-            value, language = value or "", _language(language)
+            value, language = value or "", language or ""
             data = value.encode()
             words, characters = data.split(), _character_histogram(data)
             n_repeat = repeated_words(words) if len(words) >= 3 else 0
             failed = len(words) < MIN_WORDS or 100 * n_repeat > MAX_REPEATED_PERCENT * len(words)
             by_character = by_word = allowed = 0.0
-            if len(words) >= MIN_WORDS:
+            if len(words) >= MIN_WORDS and language in known:
                 by_character = distance(characters, known[language][0])
                 by_word = distance(_word_histogram(words, language), known[language][1])
                 allowed = MAX_WORD_DISTANCE + CHANCE_WORD_DISTANCE / len(words) ** 0.5
