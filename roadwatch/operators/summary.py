@@ -25,6 +25,7 @@ from roadwatch.functions.columns import (
 from roadwatch.operators.detections import tracked_detections
 from roadwatch.operators.motion import track_motion, with_motion
 from roadwatch.schemas import DEFAULT_PERIODS, SUMMARY_KEYS
+from roadwatch.session import materialize
 
 
 def _for_aggregates(det: DataFrame) -> DataFrame:
@@ -93,6 +94,32 @@ def latest_runs(summaries: DataFrame) -> DataFrame:
     return summaries.join(latest, ["date", "timestamp"], "left_semi").distinct()
 
 
+def late_dates(det: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Dates with detections made at or after the date's latest run, or without a run.
+
+    Detections carry their time as ISO text in UTC and are compared as text.  Values that
+    are no day of the calendar (``dd-MM-yyyy``) are left out.
+    """
+    runs = summaries.groupBy("date").agg(F.max("timestamp").alias("run"))
+    run = F.date_format(F.convert_timezone(None, F.lit("UTC"), F.col("run").cast("timestamp_ntz")), "yyyy-MM-dd'T'HH:mm:ss")
+    day = F.try_to_timestamp("date", F.lit("dd-MM-yyyy"))
+    return (
+        det.groupBy("date").agg(F.max("timestamp").alias("newest")).where(F.date_format(day, "dd-MM-yyyy") == F.col("date"))
+        .join(runs, "date", "left").where(F.col("run").isNull() | (F.col("newest") >= run)).select("date")
+    )
+
+
+def late_summaries(det: DataFrame, summaries: DataFrame, run_ts=None) -> DataFrame:
+    """New summary rows, stamped with the run, for the dates that :func:`late_dates` finds.
+
+    Only the videos of these dates are read again, each as a whole, so motion is that of
+    the full table.
+    """
+    due = materialize(late_dates(det, summaries), "late-dates")
+    videos = det.join(due, "date", "left_semi").select("video_id").distinct()
+    return stamp_run(traffic_summary(det.join(videos, "video_id", "left_semi")).join(due, "date", "left_semi"), run_ts)
+
+
 def approx_vehicle_counts(det: DataFrame, periods=DEFAULT_PERIODS, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct tracks per summary group (HyperLogLog++), with
     exact row counts.  Needs no shuffle of distinct keys."""

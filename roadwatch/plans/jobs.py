@@ -30,6 +30,7 @@ from roadwatch.sources.sinks import (
     ParquetTable,
     append_rows,
     overwrite_parquet,
+    read_rows,
     snapshot_work_list,
     write_text_report,
 )
@@ -110,6 +111,13 @@ def turning_movement_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.turning_movement_counts(_det(spark, data_dir))
 
 
+def traffic_by_minute(spark: SparkSession, data_dir: str, root: str = DEFAULT_FOOTAGE_ROOT) -> DataFrame:
+    """Vehicles in view and entering, minute by minute of each recording, by its own frame rate."""
+    footage = read_table(spark, data_dir, "footage")
+    named = cat.video_catalogue(footage.select("path", F.octet_length("content").alias("length")), root).select("path", "video_id")
+    return journeys.traffic_by_minute(_det(spark, data_dir), clips.frame_rates(footage).join(named, "path"))
+
+
 def person_vehicle_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every person and vehicle whose boxes overlap in a video: when, how often and how closely."""
     return encounters.person_vehicle_encounters(_det(spark, data_dir))
@@ -179,6 +187,14 @@ def traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.traffic_summary(_det(spark, data_dir))
 
 
+def refresh_late_days(spark: SparkSession, data_dir: str, table: ParquetTable, run_ts: _dt.datetime | None = None) -> DataFrame:
+    """Summarise again the days that gained detections since their last run in ``table``; return the rows appended."""
+    fresh = summary.late_summaries(_det(spark, data_dir), read_rows(spark, table), run_ts or _now())
+    fresh = materialize(fresh, "late-summaries")
+    append_rows(fresh, table)
+    return fresh
+
+
 def approx_vehicle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct tracks per summary group (within a few percent), for very large days."""
     return summary.approx_vehicle_counts(_det(spark, data_dir))
