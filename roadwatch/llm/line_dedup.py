@@ -13,7 +13,7 @@ from __future__ import annotations
 from itertools import combinations
 from math import comb
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.llm.similar_sets import complete_groups, first_pairs, similar_pairs
@@ -71,18 +71,16 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _shared_bands(lines: DataFrame) -> DataFrame:
     """``id, band, n, order``: the bands that several different lines share, of each line once.
 
-    Equal lines are merged within their task, and most bands belong to one line: they go
-    before anything is sorted.
+    Equal lines are merged first.  Each band key then travels once, and those of one line,
+    which are most, are not written.
     """
     keys = [f"band_{i}" for i in range(N_BANDS)]
     long_enough = lines.where(F.length("line") >= MIN_FUZZY_CHARS).select("hash", line_bands(F.col("line")).alias("bands"))
     once = long_enough.select("hash", *(F.get("bands", F.lit(i)).alias(key) for i, key in enumerate(keys))).groupBy("hash").agg(
         *(F.first(key).alias(key) for key in keys))
-    bands = materialize(once.select(F.col("hash").alias("id"), F.explode(F.array_distinct(F.array(*keys))).alias("band")), "line-bands")
-    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    found = materialize(bands.join(shared, "band").withColumn("order", F.lit(0)), "shared-line-bands")
-    discard(bands)
-    return found
+    bands = once.select(F.col("hash").alias("id"), F.explode(F.array_distinct(F.array(*keys))).alias("band"))
+    shared = bands.withColumn("n", F.count("*").over(Window.partitionBy("band"))).where("n > 1")
+    return materialize(shared.select("band", "id", "n", F.lit(0).alias("order")), "shared-line-bands")
 
 
 def _line_texts(docs: DataFrame, id_col: str, text_col: str, lines: DataFrame, hashes: DataFrame) -> DataFrame:

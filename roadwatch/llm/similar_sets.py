@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.llm.components import connected_components
@@ -21,6 +21,8 @@ from roadwatch.session import discard, materialize
 FEW = 16
 # With two partners each, all sets of such a band have been compared.
 _SETTLED = 3
+# A set's sketch is this many 64-bit words, in which each member sets one bit.
+_WORDS = 4
 # Products of sizes and similarities are rounded; a pair too many is compared, none is missed.
 _ROUNDING = 1e-6
 
@@ -42,8 +44,31 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     )
 
 
+def _sketch(cells: Column) -> Column:
+    """The sketch of a set: an ``array<bigint>`` with one bit set for each member."""
+    places = F.array_distinct(F.transform(cells, lambda cell: F.pmod(F.xxhash64(cell), F.lit(64 * _WORDS)).cast("int")))
+
+    def word(number: int) -> Column:
+        here = F.filter(places, lambda at: F.shiftright(at, 6) == number)
+        return F.aggregate(here, F.lit(0).cast("bigint"), lambda bits, at: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), at % 64)))
+
+    return F.array(*map(word, range(_WORDS)))
+
+
+def _can_be_similar(least: float) -> Column:
+    """Whether sets ``a`` and ``b`` can have the similarity ``least``, by their sizes and sketches.
+
+    Every bit that only one of them sets stands for a member that the other lacks.
+    """
+    def common(one: str, other: str) -> Column:
+        lacking = (F.bit_count(F.col(f"{one}.sketch")[i].bitwiseAND(F.bitwise_not(F.col(f"{other}.sketch")[i]))) for i in range(_WORDS))
+        return F.col(f"{one}.size") - sum(lacking, F.lit(0))
+
+    return F.least(common("a", "b"), common("b", "a")) >= least / (1 + least) * (F.col("a.size") + F.col("b.size")) - _ROUNDING
+
+
 def _rare_members(sets: DataFrame, least: float) -> DataFrame:
-    """``id, group, size, cell, in_largest, behind``: the members by which sets of different groups can meet.
+    """``id, group, size, sketch, cell, in_largest, behind``: the members by which sets of different groups can meet.
 
     Members are ordered from rare to frequent; those that only one group has come first
     and match nothing.  Of two similar sets, the first common member leaves enough
@@ -63,13 +88,14 @@ def _rare_members(sets: DataFrame, least: float) -> DataFrame:
         .select("id", "group", "size", "one.cell", "one.in_largest", (F.col("n_shared") - F.col("at")).alias("behind"))
         .where(F.col("behind") >= least * F.col("size") - _ROUNDING)
     )
-    return materialize(front, "rare-members")
+    return materialize(front.join(sets.select("id", _sketch(F.col("cells")).alias("sketch")), "id"), "rare-members")
 
 
 def _all_pairs(front: DataFrame, least: float) -> DataFrame:
     """``a, b``: every pair of sets of different groups that can be similar enough.
 
-    Within the largest group that has a member, nothing is joined.
+    Within the largest group that has a member, nothing is joined, and pairs whose sketches
+    differ too much are left out while joining.
     """
     # The smaller set of a pair needs its first common member still nearer the front.
     nearer = front.where(F.col("behind") >= 2 * least / (1 + least) * F.col("size") - _ROUNDING)
@@ -79,7 +105,7 @@ def _all_pairs(front: DataFrame, least: float) -> DataFrame:
         needed = least / (1 + least) * (F.col("a.size") + F.col("b.size")) - _ROUNDING
         return a.join(b, (F.col("a.cell") == F.col("b.cell")) & (F.col("a.group") != F.col("b.group"))
                       & (F.struct("a.size", "a.id") < F.struct("b.size", "b.id"))
-                      & (F.least("a.behind", "b.behind") >= needed)).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+                      & (F.least("a.behind", "b.behind") >= needed) & _can_be_similar(least)).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
     return meet(nearer.where("not in_largest"), front).union(meet(nearer.where("in_largest"), front.where("not in_largest"))).distinct()
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadwatch.llm import fingerprints, line_dedup, near_duplicates, source_mix, url_rules
+from roadwatch.llm import fingerprints, line_dedup, near_duplicates, similar_sets, source_mix, url_rules
 from roadwatch.llm.components import connected_components
 
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"),
@@ -278,3 +278,11 @@ def test_short_copied_lines_go_and_no_column_clashes(spark):
     assert found.columns == [*docs.columns, "removed_lines"]
     assert sorted((r["doc_id"], r["text"], r["_kept"], r["removed_lines"]) for r in found.collect()) == [
         (1, "Menu\nfirst", "mine", 0), (2, "\nsecond", "mine", 1), (3, "  \nMenu.", "mine", 0)]
+
+
+def test_sets_with_a_rare_member_in_common_are_paired_only_if_they_can_be_similar(spark):
+    # Sets 1 and 3, and 2 and 4, differ in one member; 1 and 2 share only that one.
+    left, right = [*range(100, 150)], [*range(200, 250)]
+    sets = spark.createDataFrame([(1, 1, [0, *left]), (2, 2, [0, *right]), (3, 3, left), (4, 4, right)], "id bigint, group bigint, cells array<int>")
+    pairs = similar_sets._all_pairs(similar_sets._rare_members(sets, 0.8), 0.8)
+    assert {frozenset((r.a, r.b)) for r in pairs.collect()} == {frozenset((1, 3)), frozenset((2, 4))}
