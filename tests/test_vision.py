@@ -165,3 +165,11 @@ def test_footage_jobs_read_stored_clips(spark, sf0001):
     stored = jobs.preprocess_pending_videos(spark, sf0001)
     assert stored.columns[:3] == ["video_id", "timestamp", "frame_id"] and not stored.isEmpty()
     assert jobs.daily_footage_run(spark, sf0001, allow_failed=True).columns[:4] == ["date", "camera", "period", "class_name"]
+
+
+def test_contents_in_one_row_group_are_spread_over_tasks(spark):
+    stored = spark.range(400).selectExpr("concat('cam', id) AS video_id", "CAST('clip' AS binary) AS content").coalesce(1)
+    spread = vision.spread_videos(stored, "content")
+    assert spread.rdd.getNumPartitions() == max(spark.sparkContext.defaultParallelism, 400 // vision.VIDEOS_PER_TASK)
+    frames = vision.extract_frames(stored, lambda content: [np.zeros((2, 2), np.uint8)])
+    assert frames.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()[:] < (100, 401)
