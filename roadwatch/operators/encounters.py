@@ -10,6 +10,7 @@ from roadwatch.operators.detections import tracked_detections
 PERSON = "person"
 # Side of a grid cell in pixels, and cells along each side of the picture.
 CELL, CELLS = 60, 8
+_PLACE = ["video_id", "frame_id", "column", "row"]
 _CORNERS = ["x_min", "y_min", "x_max", "y_max"]
 
 
@@ -28,7 +29,8 @@ def person_vehicle_encounters(det: DataFrame) -> DataFrame:
 
     Boxes are dealt to the cells of a grid that they touch and joined within a cell, so a
     crowded frame is spread over many tasks and only neighbours are compared.  Two boxes
-    that share several cells meet in the cell where their shared area begins.
+    that share several cells meet in the cell where their shared area begins.  Repeated rows
+    are removed where they are joined, so every box travels once.
     """
     infinite = F.lit(float("inf"))
     boxes = tracked_detections(det).where("class_name IS NOT NULL").select(
@@ -39,12 +41,12 @@ def person_vehicle_encounters(det: DataFrame) -> DataFrame:
     dealt = (
         boxes.withColumn("column", F.explode(F.sequence(_cell(F.col("x_min")), _cell(F.col("x_max")))))
         .withColumn("row", F.explode(F.sequence(_cell(F.col("y_min")), _cell(F.col("y_max")))))
-        .distinct()
+        .repartition(*_PLACE).distinct()
     )
     p, v = dealt.where("is_person").alias("p"), dealt.where("NOT is_person").alias("v")
     left, top = F.greatest("p.x_min", "v.x_min"), F.greatest("p.y_min", "v.y_min")
     width, height = F.least("p.x_max", "v.x_max") - left, F.least("p.y_max", "v.y_max") - top
-    same_cell = [F.col(f"p.{c}") == F.col(f"v.{c}") for c in ("video_id", "frame_id", "column", "row")]
+    same_cell = [F.col(f"p.{c}") == F.col(f"v.{c}") for c in _PLACE]
     met = p.join(v, [*same_cell, F.col("p.track_id") != F.col("v.track_id"), width > 0, height > 0,
                      F.col("p.column") == _cell(left), F.col("p.row") == _cell(top)])
 

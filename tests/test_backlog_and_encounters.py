@@ -84,3 +84,20 @@ def test_encounters_in_a_crowded_frame_equal_comparing_all(spark):
     found = person_vehicle_encounters(det)
     assert {(r["person_track"], r["vehicle_track"]): (r["first_frame"], r["last_frame"], r["frames"], r["max_iou"]) for r in found.collect()} == {
         pair: (min(met)[0], max(met)[0], len({f for f, _ in met}), max(iou for _, iou in met)) for pair, met in want.items()}
+
+
+def test_every_box_travels_once_to_where_it_is_joined(spark):
+    det = spark.range(400).selectExpr(
+        "concat('cam', id % 3) AS video_id", "'2026-01-01T12:00:00' AS timestamp", "CAST(id % 9 AS int) AS frame_id",
+        *(f"CAST({at} AS float) AS {name}" for name, at in [("x_min", "id"), ("y_min", "id"), ("x_max", "id + 30"), ("y_max", "id + 30")]),
+        "CAST(id % 40 AS double) AS track_id", "CAST(0.5 AS float) AS confiance", "IF(id % 2 = 0, 'person', 'car') AS class_name",
+        "'cam0' AS camera", "'01-01-2026' AS date", "'09:00_10:00' AS period")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        met = person_vehicle_encounters(det)
+        plan = met._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # People, vehicles, then the pairs by frame and by track.
+    assert plan.count("Exchange hashpartitioning") == 4
