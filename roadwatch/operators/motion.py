@@ -30,6 +30,9 @@ WINDOW_ORDER = [*TRACK_ORDER, "timestamp"]
 # Frames per window chunk.
 DEFAULT_FRAME_CHUNK = 2048
 
+# Rows that one task sorts, where the number of tasks follows from the rows.
+ROWS_PER_TASK = 250_000
+
 _TRACK = ["video_id", "track_id"]
 
 
@@ -37,9 +40,18 @@ def _step(cur, prev):
     return F.when(prev.isNotNull(), cur - prev).otherwise(F.lit(0.0))
 
 
+def task_count(rows: DataFrame) -> int:
+    """Tasks for the window over ``rows``, so that each sorts about ``ROWS_PER_TASK``.
+
+    Detections take little room on disk and much in memory, where partitions sized by
+    their shuffled bytes would hold millions of rows.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_TASK))
+
+
 def with_motion(tracked: DataFrame, divisor: float = DEFAULT_VELOCITY_DIVISOR,
                 frame_chunk: int = DEFAULT_FRAME_CHUNK, frame_flag: bool = False,
-                weighted: bool = False) -> DataFrame:
+                weighted: bool = False, tasks: int | None = None) -> DataFrame:
     """Add ``x_delta, y_delta, x_velocity, y_velocity`` to tracked rows.
 
     ``tracked`` must already hold only tracked rows with a bigint track id.
@@ -52,7 +64,8 @@ def with_motion(tracked: DataFrame, divisor: float = DEFAULT_VELOCITY_DIVISOR,
     the collapse is a hash aggregation inside the window's own partitions, so
     a huge group of copies never reaches a sort.  A group's first copy carries
     the step and the others would carry 0, so sums over the weighted rows and
-    ``sum(weight)`` as the row count equal those over the original rows.
+    ``sum(weight)`` as the row count equal those over the original rows.  ``tasks``
+    then sets over how many tasks the rows are spread; see :func:`task_count`.
     """
     cols = tracked.columns
     base = (
@@ -64,7 +77,7 @@ def with_motion(tracked: DataFrame, divisor: float = DEFAULT_VELOCITY_DIVISOR,
     rows = base
     if weighted:
         rows = (
-            base.repartition(*keys)
+            (base.repartition(tasks, *keys) if tasks else base.repartition(*keys))
             .groupBy(*base.columns)
             .agg(F.count(F.lit(1)).alias("weight"))
         )

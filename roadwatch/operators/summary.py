@@ -23,7 +23,7 @@ from roadwatch.functions.columns import (
     is_tracked,
 )
 from roadwatch.operators.detections import tracked_detections
-from roadwatch.operators.motion import track_motion, with_motion
+from roadwatch.operators.motion import task_count, track_motion, with_motion
 from roadwatch.schemas import DEFAULT_PERIODS, SUMMARY_KEYS
 from roadwatch.session import materialize
 
@@ -72,10 +72,10 @@ def traffic_summary(det: DataFrame, periods=DEFAULT_PERIODS,
 
     Periods are filtered before motion is computed: a track never spans two
     periods (a period is part of its video), so the filter is pushed to the
-    scan without changing any track.
+    scan without changing any track.  The rows are counted first, to spread them over enough tasks.
     """
     rows = tracked_detections(_for_aggregates(filter_periods(det, periods)))
-    return summarize_motion(with_motion(rows, divisor, weighted=True), divisor)
+    return summarize_motion(with_motion(rows, divisor, weighted=True, tasks=task_count(rows)), divisor)
 
 
 def stamp_run(df: DataFrame, run_ts=None, column: str = "timestamp") -> DataFrame:

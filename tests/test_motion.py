@@ -182,3 +182,15 @@ def shape_tracked(det):
     from roadwatch.operators.detections import tracked_detections
 
     return tracked_detections(det)
+
+
+def test_summary_spreads_rows_over_tasks_by_their_number(spark, monkeypatch):
+    det = spark.range(400).selectExpr(
+        "'cam0_01-01-2026_09:00_10:00' AS video_id", "'2026-01-01T12:00:00' AS timestamp", "CAST(id % 9 AS int) AS frame_id",
+        *(f"CAST({at} AS float) AS {name}" for name, at in [("x_min", "id"), ("y_min", "id"), ("x_max", "id + 30"), ("y_max", "id + 30")]),
+        "CAST(id % 40 AS double) AS track_id", "CAST(0.5 AS float) AS confiance", "IF(id % 2 = 0, 'person', 'car') AS class_name",
+        "'cam0' AS camera", "'01-01-2026' AS date", "'09:00_10:00' AS period")
+    monkeypatch.setattr(motion, "ROWS_PER_TASK", 30)
+    assert motion.task_count(det) == 14
+    plan = summary.traffic_summary(det, ["09:00_10:00"])._jdf.queryExecution().executedPlan().toString()
+    assert ", 14), REPARTITION_BY_NUM" in plan
