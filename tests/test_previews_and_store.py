@@ -99,3 +99,9 @@ def test_frame_layout_is_frame_ordered_and_repeatable(spark, sf0001, seed):
     for p in {r[0] for r in first}:
         keys = [r[1:5] for r in first if r[0] == p]
         assert keys == sorted(keys)
+
+
+def test_small_partitions_are_written_by_several_tasks(spark, sf0001, scratch):
+    store.write_detections(_store_rows(spark, sf0001), f"{scratch}/store")
+    files = glob.glob(f"{scratch}/store/**/*.parquet", recursive=True)
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 1
