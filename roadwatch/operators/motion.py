@@ -85,7 +85,8 @@ def with_motion(tracked: DataFrame, divisor: float = DEFAULT_VELOCITY_DIVISOR,
     # Last observation of every chunk, then the previous chunk's last one.
     # The centre of the last row in track order is fixed by the largest
     # (frame, corners) prefix, so confidence and class need not be compared.
-    last = base.groupBy(*keys).agg(
+    # Finding it sorts the rows, so they are spread like those of the window.
+    last = (base.repartition(tasks, *keys) if tasks else base).groupBy(*keys).agg(
         F.max(F.struct(*[F.col(c) for c in TRACK_ORDER[:5]], "_cx", "_cy")).alias("_last")
     )
     by_chunk = Window.partitionBy(*_TRACK).orderBy("_chunk")

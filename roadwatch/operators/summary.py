@@ -47,13 +47,27 @@ def summarize_motion(motion: DataFrame, divisor: float = DEFAULT_VELOCITY_DIVISO
     """Aggregate rows with motion into one summary row per date, camera,
     period and class (a null class is its own group).  Rows may carry a
     ``weight`` (collapsed exact copies); it counts as that many rows."""
-    n = F.sum("weight") if "weight" in motion.columns else F.count(F.lit(1))
-    agg = motion.groupBy(*SUMMARY_KEYS).agg(
-        F.count_distinct("track_id").alias("vehicle_count"),
-        F.count_distinct("frame_id").alias("frame_count"),
-        F.sum("x_delta").alias("_sx"),
-        F.sum("y_delta").alias("_sy"),
-        n.alias("_n"),
+    weight = F.col("weight") if "weight" in motion.columns else F.lit(1)
+    # Each row counts for its track and for its frame, one bit in a word of 64 frames.  So tracks and
+    # words are shuffled, not every frame of every group.
+    word, bit = F.shiftright("frame_id", 6).cast("bigint"), F.col("frame_id").bitwiseAND(63).cast("int")
+    track = F.struct(
+        F.lit(True).alias("is_track"), F.col("track_id").alias("key"), F.lit(None).cast("bigint").alias("frames"),
+        F.col("x_delta").alias("x"), F.col("y_delta").alias("y"), weight.cast("bigint").alias("n"))
+    frames = F.struct(
+        F.lit(False).alias("is_track"), word.alias("key"), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit).alias("frames"),
+        F.lit(None).cast("double").alias("x"), F.lit(None).cast("double").alias("y"), F.lit(None).cast("bigint").alias("n"))
+    parts = (
+        motion.select(*SUMMARY_KEYS, F.explode(F.array(track, frames)).alias("part")).select(*SUMMARY_KEYS, "part.*")
+        .groupBy(*SUMMARY_KEYS, "is_track", "key")
+        .agg(F.bit_or("frames").alias("frames"), F.sum("x").alias("x"), F.sum("y").alias("y"), F.sum("n").alias("n"))
+    )
+    agg = parts.groupBy(*SUMMARY_KEYS).agg(
+        F.count_if(F.col("is_track") & F.col("key").isNotNull()).alias("vehicle_count"),
+        F.coalesce(F.sum(F.bit_count("frames")), F.lit(0)).cast("bigint").alias("frame_count"),
+        F.sum("x").alias("_sx"),
+        F.sum("y").alias("_sy"),
+        F.sum("n").alias("_n"),
     )
     avg_x = (F.col("_sx") / F.col("_n") / F.lit(float(divisor))).alias("avg_x_velocity")
     avg_y = (F.col("_sy") / F.col("_n") / F.lit(float(divisor))).alias("avg_y_velocity")

@@ -38,6 +38,13 @@ def test_summary_pushes_filters_and_prunes_columns(spark, sf0001):
     assert "timestamp" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
+def test_summary_shuffles_tracks_and_words_of_frames(spark, sf0001):
+    plan = _plan(jobs.traffic_summary(spark, sf0001))
+    # Neither one row per frame and group is shuffled, nor are a whole scan's rows sorted in one task.
+    assert "Expand" not in plan
+    assert plan.count("REPARTITION_BY_NUM") == 2
+
+
 def test_top_n_previews_limit_before_the_shuffle(spark, sf0001):
     plan = _plan(jobs.first_detections_per_video(spark, sf0001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
