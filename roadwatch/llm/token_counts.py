@@ -28,6 +28,8 @@ from roadwatch.llm.columns import batch_function
 REMEMBERED_PIECES, REMEMBERED_STATES = 400_000, 100_000
 # Characters of one batch step; a chunk is about the square root of it.
 CHUNK = 512
+# Characters whose pieces are held at once; a longer text is a step of its own.
+STEP_CHARACTERS = 1_000_000
 
 # Character classes. The letters are those of the endings 's 't 'm 'd, 're 've and 'll.
 _CLASSES = ("letter", "stmd", "rv", "e", "l", "number", "space", "blank", "apostrophe", "other", "end")
@@ -276,7 +278,15 @@ class TokenCounter:
         return _Pieces(Merger(self.merges)).__getitem__
 
     def count(self, texts: list[str | None]) -> np.ndarray:
-        """The number of tokens of each text."""
+        """The number of tokens of each text.
+
+        The pieces of a text take many times its own room, so texts are worked off in steps of bounded length.
+        """
+        ends = np.cumsum([len(text or "") for text in texts], dtype=np.int64)
+        steps = np.flatnonzero(np.diff(ends // STEP_CHARACTERS)) + 1
+        return np.concatenate([self._count_step(texts[a:b]) for a, b in pairwise([0, *steps.tolist(), len(texts)])])
+
+    def _count_step(self, texts: list[str | None]) -> np.ndarray:
         totals, sections, owners = np.zeros(len(texts), np.int64), [], []
         for i, text in enumerate(texts):
             parts = [text] if text else []

@@ -162,3 +162,17 @@ def test_embedding_errors_add_up_by_label(spark, sf001):
     for r in rows:
         sums[labels[r["vec_id"]]] += r["error"]
     assert rows and all(r["label_error"] == sums[labels[r["vec_id"]]] and len(r["code"]) == 8 for r in rows)
+
+
+def test_pieces_of_many_texts_are_not_held_at_once(monkeypatch):
+    counter = token_counts.TokenCounter(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    held, piece_starts = [], token_counts.piece_starts
+
+    def watched(classes, splitter):
+        held.append(len(classes))
+        return piece_starts(classes, splitter)
+
+    monkeypatch.setattr(token_counts, "piece_starts", watched)
+    texts = ["a car " * 20_000, None, ""] * 30
+    assert counter.count(texts).tolist() == counter.count(texts[:3]).tolist() * 30
+    assert max(held) < 1_200_000
