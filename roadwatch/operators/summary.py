@@ -22,6 +22,7 @@ from roadwatch.functions.columns import (
     density_score,
     is_tracked,
 )
+from roadwatch.operators._util import broadcast_if_small
 from roadwatch.operators.detections import tracked_detections
 from roadwatch.operators.motion import task_count, track_motion, with_motion
 from roadwatch.schemas import DEFAULT_PERIODS, SUMMARY_KEYS
@@ -117,9 +118,11 @@ def late_dates(det: DataFrame, summaries: DataFrame) -> DataFrame:
     runs = summaries.groupBy("date").agg(F.max("timestamp").alias("run"))
     run = F.date_format(F.convert_timezone(None, F.lit("UTC"), F.col("run").cast("timestamp_ntz")), "yyyy-MM-dd'T'HH:mm:ss")
     day = F.try_to_timestamp("date", F.lit("dd-MM-yyyy"))
+    # Each detection is compared by itself: finding the newest of a day would sort all their times.
     return (
-        det.groupBy("date").agg(F.max("timestamp").alias("newest")).where(F.date_format(day, "dd-MM-yyyy") == F.col("date"))
-        .join(runs, "date", "left").where(F.col("run").isNull() | (F.col("newest") >= run)).select("date")
+        det.select("date", "timestamp").where(F.date_format(day, "dd-MM-yyyy") == F.col("date"))
+        .join(broadcast_if_small(runs.select("date", run.alias("run"))), "date", "left")
+        .where(F.col("run").isNull() | (F.col("timestamp") >= F.col("run"))).select("date").distinct()
     )
 
 

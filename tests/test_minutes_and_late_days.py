@@ -77,3 +77,11 @@ def test_only_late_days_are_summarised_again(spark, sf0001, scratch):
     # A day without rows in the summarised periods never gets a run; every other day is now up to date.
     summarised = {r.date for r in summary.traffic_summary(det).select("date").distinct().collect()}
     assert {r.date for r in summary.late_dates(det, read_rows(spark, table)).collect()} == set(days) - summarised
+
+
+def test_late_days_are_found_without_sorting_detections(spark):
+    det = spark.createDataFrame([("01-03-2026", "2026-03-01T10:00:00"), ("02-03-2026", "2026-03-02T10:00:00"), ("02-03-2026", None)], "date string, timestamp string")
+    runs = spark.createDataFrame([("01-03-2026", dt.datetime(2026, 3, 1, 23, tzinfo=dt.timezone.utc))], "date string, timestamp timestamp")
+    late = summary.late_dates(det, runs)
+    assert [r.date for r in late.collect()] == ["02-03-2026"]
+    assert "Sort" not in late._jdf.queryExecution().executedPlan().toString()
