@@ -2,9 +2,10 @@
 
 Every set of a band is first compared with two others, which joins the copies of one
 original at little cost.  Then only sets of different groups are compared: all of them in a
-band of few sets, and in a crowded band all similar pairs are found exactly.  Two sets can
-only be similar when they share one of their rarest members, so sets that have merely a
-template in common never meet.
+band of few sets, and in a crowded band all similar pairs are found exactly.  There each set
+is described by how it differs from the band's most typical one.  Two sets that are not both
+similar to that one can only be similar when they share about half of these differences, so
+sets that have merely a template in common never meet.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from roadwatch.session import discard, materialize
 FEW = 16
 # With two partners each, all sets of such a band have been compared.
 _SETTLED = 3
-# A set's sketch is this many 64-bit words, in which each member sets one bit.
+# A set's sketch is this many 64-bit words, in which each member flips one bit.
 _WORDS = 4
 # Products of sizes and similarities are rounded; a pair too many is compared, none is missed.
 _ROUNDING = 1e-6
@@ -44,70 +45,77 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     )
 
 
-def _sketch(cells: Column) -> Column:
-    """The sketch of a set: an ``array<bigint>`` with one bit set for each member."""
-    places = F.array_distinct(F.transform(cells, lambda cell: F.pmod(F.xxhash64(cell), F.lit(64 * _WORDS)).cast("int")))
+def _tolerance(least: float) -> float:
+    """Similar sets differ by at most this share of their summed sizes."""
+    return (1 - least) / (1 + least)
 
-    def word(number: int) -> Column:
-        here = F.filter(places, lambda at: F.shiftright(at, 6) == number)
-        return F.aggregate(here, F.lit(0).cast("bigint"), lambda bits, at: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), at % 64)))
 
-    return F.array(*map(word, range(_WORDS)))
+def _from_centres(centred: DataFrame, sets: DataFrame) -> DataFrame:
+    """``id, centre, size, centre_size, cells``: the members that only the set or only its centre has."""
+    centres = sets.select(F.col("id").alias("centre"), F.col("cells").alias("centre_cells"))
+    apart = F.concat(F.array_except("cells", "centre_cells"), F.array_except("centre_cells", "cells"))
+    return centred.where("id != centre").join(sets, "id").join(centres, "centre").select(
+        "id", "centre", F.size("cells").alias("size"), F.size("centre_cells").alias("centre_size"), apart.alias("cells"))
 
 
-def _can_be_similar(least: float) -> Column:
-    """Whether sets ``a`` and ``b`` can have the similarity ``least``, by their sizes and sketches.
-
-    Every bit that only one of them sets stands for a member that the other lacks.
-    """
-    def common(one: str, other: str) -> Column:
-        lacking = (F.bit_count(F.col(f"{one}.sketch")[i].bitwiseAND(F.bitwise_not(F.col(f"{other}.sketch")[i]))) for i in range(_WORDS))
-        return F.col(f"{one}.size") - sum(lacking, F.lit(0))
-
-    return F.least(common("a", "b"), common("b", "a")) >= least / (1 + least) * (F.col("a.size") + F.col("b.size")) - _ROUNDING
+def _is_near(least: float) -> Column:
+    """Whether a set and its centre have at least the similarity ``least``."""
+    common = (F.col("size") + F.col("centre_size") - F.size("cells")) / 2
+    return common >= least * (F.col("size") + F.col("centre_size") - common)
 
 
 def _rare_members(sets: DataFrame, least: float) -> DataFrame:
-    """``id, group, size, sketch, cell, in_largest, behind``: the members by which sets of different groups can meet.
+    """The differences from their centre (``cell``) by which sets of different groups can meet.
 
-    Members are ordered from rare to frequent; those that only one group has come first
-    and match nothing.  Of two similar sets, the first common member leaves enough
-    members (``behind``) after it in both, so only members near the front are returned.
+    ``sets`` are those of ``_from_centres`` with their ``group``; sets without a centre (``id, group, cells``) differ
+    from an empty one.  Differences are ordered from rare to frequent; those that only one group has match nothing
+    and are only counted (``alone``).  Similar sets have at least half their summed ``excess`` in common, so the first
+    common difference leaves that many (``behind``) from it on in both.  Of two similar sets of different groups, one
+    at least is ``far`` from the centre; the other has the first common difference where it ``leads``.
     """
-    weights = sets.groupBy("group").agg(F.count("*").alias("weight"))
-    members = sets.join(weights, "group").select("id", "group", "weight", F.size("cells").alias("size"), F.explode("cells").alias("cell"))
+    share = _tolerance(least)
+    if "centre" not in sets.columns:
+        sets = sets.withColumns({"centre": F.lit(0), "size": F.size("cells"), "centre_size": F.lit(0)})
+    groups = sets.groupBy("centre", "group").agg(F.count("*").alias("n"))
+    mixed = groups.groupBy("centre").agg(F.max(F.struct("n", "group")).alias("largest"), F.count("*").alias("n")).where("n > 1")
+    one = F.struct(
+        "id", "group", "size", (F.col("group") == F.col("largest.group")).alias("in_largest"), (~_is_near(least)).alias("far"),
+        F.size("cells").alias("n_cells"), (F.size("cells") - share * F.col("size")).alias("excess"), (share * F.col("centre_size")).alias("room"))
+    members = sets.join(mixed, "centre").select("centre", one.alias("one"), "cells").select("centre", "one", F.explode("cells").alias("cell"))
     shared = (
-        members.groupBy("cell").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"),
-                                    F.max(F.struct("weight", "group")).alias("largest"))
-        .where("low != high").select("cell", "n", F.col("largest.group").alias("largest"))
+        members.groupBy("centre", "cell").agg(F.count("*").alias("n"), F.min("one.group").alias("low"), F.max("one.group").alias("high"))
+        .where("low != high").select("centre", "cell", "n")
     )
-    ranked = members.join(shared, "cell").groupBy("id", "group", "size").agg(
-        F.sort_array(F.collect_list(F.struct("n", "cell", (F.col("group") == F.col("largest")).alias("in_largest")))).alias("cells"))
+    place = F.pmod(F.xxhash64("cell"), F.lit(64 * _WORDS)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
+    words = [F.coalesce(F.bit_xor(F.when(F.shiftright(place, 6) == word, bit)), F.lit(0)) for word in range(_WORDS)]
+    ranked = members.join(shared, ["centre", "cell"]).groupBy("centre", "one").agg(
+        F.sort_array(F.collect_list(F.struct("n", "cell"))).alias("cells"), F.array(*words).alias("sketch"))
     front = (
-        ranked.select("id", "group", "size", F.size("cells").alias("n_shared"), F.posexplode("cells").alias("at", "one"))
-        .select("id", "group", "size", "one.cell", "one.in_largest", (F.col("n_shared") - F.col("at")).alias("behind"))
-        .where(F.col("behind") >= least * F.col("size") - _ROUNDING)
+        ranked.select("centre", "one.*", "sketch", (F.col("one.n_cells") - F.size("cells")).alias("alone"),
+                      F.size("cells").alias("n_shared"), F.posexplode("cells").alias("at", "rare"))
+        .withColumn("behind", F.col("n_shared") - F.col("at"))
+        .withColumn("leads", F.col("behind") >= (F.col("excess") + F.col("room")) / 2 - _ROUNDING)
+        .where((F.col("far") | F.col("leads")) & (F.col("behind") >= F.col("excess") - share / least * F.col("size") - _ROUNDING))
     )
-    return materialize(front.join(sets.select("id", _sketch(F.col("cells")).alias("sketch")), "id"), "rare-members")
+    return materialize(front.select("centre", "rare.cell", "id", "group", "size", "in_largest", "far", "leads", "excess", "alone", "behind", "sketch"), "rare-members")
 
 
 def _all_pairs(front: DataFrame, least: float) -> DataFrame:
     """``a, b``: every pair of sets of different groups that can be similar enough.
 
-    Within the largest group that has a member, nothing is joined, and pairs whose sketches
-    differ too much are left out while joining.
+    Within the largest group around a centre nothing is joined, and pairs that differ too much are left out while
+    joining: every bit in which two sketches differ stands for a member that only one of the sets has.
     """
-    # The smaller set of a pair needs its first common member still nearer the front.
-    nearer = front.where(F.col("behind") >= 2 * least / (1 + least) * F.col("size") - _ROUNDING)
-
-    def meet(smaller: DataFrame, larger: DataFrame) -> DataFrame:
-        a, b = smaller.alias("a"), larger.alias("b")
-        needed = least / (1 + least) * (F.col("a.size") + F.col("b.size")) - _ROUNDING
-        return a.join(b, (F.col("a.cell") == F.col("b.cell")) & (F.col("a.group") != F.col("b.group"))
-                      & (F.struct("a.size", "a.id") < F.struct("b.size", "b.id"))
-                      & (F.least("a.behind", "b.behind") >= needed) & _can_be_similar(least)).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+    def meet(far: DataFrame, other: DataFrame) -> DataFrame:
+        a, b = far.where("far").alias("a"), other.where("leads").alias("b")
+        differing = sum((F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(_WORDS)), F.col("a.alone") + F.col("b.alone"))
+        return a.join(b, (F.col("a.centre") == F.col("b.centre")) & (F.col("a.cell") == F.col("b.cell")) & (F.col("a.group") != F.col("b.group"))
+                      & (F.least("a.behind", "b.behind") >= (F.col("a.excess") + F.col("b.excess")) / 2 - _ROUNDING)
+                      & (differing <= _tolerance(least) * (F.col("a.size") + F.col("b.size")) + _ROUNDING)
+                      ).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
 
-    return meet(nearer.where("not in_largest"), front).union(meet(nearer.where("in_largest"), front.where("not in_largest"))).distinct()
+    return meet(front.where("not in_largest"), front).union(meet(front.where("in_largest"), front.where("not in_largest"))).distinct()
 
 
 def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -130,12 +138,11 @@ def _pairs_in_few(rows: DataFrame) -> DataFrame:
     return met.select(F.col("id").alias("a"), others).select("a", F.col("other.id").alias("b")).distinct()
 
 
-def _pairs_with_centres(rows: DataFrame) -> DataFrame:
-    """``a, b``: each set of a band with one of the band's first and one of its last group, unless it belongs to it."""
-    one = F.struct("group", "id")
-    centres = rows.groupBy("band").agg(F.array(F.min(one), F.max(one)).alias("centres"))
-    met = rows.join(centres, "band").select("id", "group", F.explode("centres").alias("centre"))
-    return met.where("group != centre.group").select(F.col("id").alias("a"), F.col("centre.id").alias("b")).distinct()
+def _with_centres(rows: DataFrame) -> DataFrame:
+    """``id, centre``: each set with the most typical one of each of its bands, which meets the most sets in all bands."""
+    met = rows.join(rows.groupBy("id").agg(F.sum("n").alias("met")), "id")
+    centres = met.groupBy("band").agg(F.max(F.struct("met", "id")).alias("centre"))
+    return rows.join(centres, "band").select("id", F.col("centre.id").alias("centre")).distinct()
 
 
 def complete_groups(links: DataFrame, members: DataFrame, sets_of: Callable[[DataFrame], DataFrame], least: float) -> DataFrame:
@@ -146,24 +153,23 @@ def complete_groups(links: DataFrame, members: DataFrame, sets_of: Callable[[Dat
     """
     groups = materialize(connected_components(links), "groups")
 
-    def also(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    def also(more: DataFrame) -> DataFrame:
         known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        joined = materialize(connected_components(known.union(similar_pairs(pairs, sets, least))), "groups")
+        joined = materialize(connected_components(known.union(more)), "groups")
         discard(groups)
         return joined
 
     rows = _open_rows(members.where(F.col("n") > _SETTLED), groups)
-    crowded = rows.where(F.col("n") > FEW)
-    pairs = materialize(_pairs_in_few(rows.where(F.col("n") <= FEW)).union(_pairs_with_centres(crowded)).distinct(), "unsettled-pairs")
-    if not pairs.isEmpty():
-        sets = materialize(sets_of(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()), "unsettled-cells")
-        groups = also(pairs, sets)
-        discard(sets)
-    left = _open_rows(crowded, groups)
-    if not left.isEmpty():
-        sets = materialize(sets_of(left.select("id").distinct()), "unsettled-cells")
-        front = _rare_members(_with_groups(sets, groups), least)
-        groups = also(_all_pairs(front, least), sets)
-        discard(front, sets)
-    discard(rows, pairs, left)
+    pairs = materialize(_pairs_in_few(rows.where(F.col("n") <= FEW)), "unsettled-pairs")
+    centred = materialize(_with_centres(rows.where(F.col("n") > FEW)), "centres")
+    discard(rows)
+    sets = materialize(sets_of(pairs.select(F.explode(F.array("a", "b")).alias("id")).union(centred.select("id")).distinct()), "unsettled-cells")
+    apart = materialize(_from_centres(centred, sets), "differences")
+    near = apart.where(_is_near(least)).select(F.col("id").alias("a"), F.col("centre").alias("b"))
+    groups = also(similar_pairs(pairs, sets, least).union(near))
+    front = _rare_members(_with_groups(apart, groups), least)
+    discard(pairs, centred, apart)
+    if not front.isEmpty():
+        groups = also(similar_pairs(_all_pairs(front, least), sets, least))
+    discard(front, sets)
     return groups

@@ -286,3 +286,34 @@ def test_sets_with_a_rare_member_in_common_are_paired_only_if_they_can_be_simila
     sets = spark.createDataFrame([(1, 1, [0, *left]), (2, 2, [0, *right]), (3, 3, left), (4, 4, right)], "id bigint, group bigint, cells array<int>")
     pairs = similar_sets._all_pairs(similar_sets._rare_members(sets, 0.8), 0.8)
     assert {frozenset((r.a, r.b)) for r in pairs.collect()} == {frozenset((1, 3)), frozenset((2, 4))}
+
+
+def test_distant_copies_of_one_original_are_not_compared_with_all_its_copies(spark, monkeypatch):
+    rng = np.random.default_rng(12)
+
+    def edited(cells: list, changes: int) -> list:
+        gone = set(rng.choice(len(cells), changes, replace=False))
+        added = iter(rng.choice(range(1000, 2000), changes, replace=False).tolist())
+        return list(dict.fromkeys(next(added) if at in gone else cell for at, cell in enumerate(cells)))
+
+    original = list(range(200))
+    near = [original, *(edited(original, 5) for _ in range(200))]
+    distant = [edited(original, 30) for _ in range(60)]
+    partners = [edited(cells, 3) for cells in distant]
+    rows = [(i, cells) for i, cells in enumerate(near + distant + partners)]
+    sets = spark.createDataFrame(rows, "id bigint, cells array<int>")
+    members = sets.select("id", F.lit(1).cast("bigint").alias("band"), F.lit(len(rows)).cast("bigint").alias("n"))
+    links = spark.createDataFrame([(i, 0) for i in range(1, len(near))], "a bigint, b bigint")
+    compared, similar_pairs = [], similar_sets.similar_pairs
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return similar_pairs(pairs, *others)
+
+    monkeypatch.setattr(similar_sets, "similar_pairs", counted)
+    found = similar_sets.complete_groups(links, members, lambda ids: sets.join(ids, "id", "left_semi"), 0.8)
+    groups = {r.node: r.component for r in found.collect()}
+    expected = {i: 0 for i in range(len(near))}
+    expected |= {len(near) + i + at: len(near) + i for i in range(len(distant)) for at in (0, len(distant))}
+    assert groups == expected
+    assert sum(compared) <= 2 * len(rows)
