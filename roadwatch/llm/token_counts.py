@@ -10,7 +10,6 @@ piece has grown.  Its states are compiled when they are first reached.
 
 from __future__ import annotations
 
-import gc
 import json
 import os
 from collections.abc import Callable
@@ -135,28 +134,17 @@ def piece_starts(classes: np.ndarray, splitter: tuple[np.ndarray, np.ndarray]) -
     return np.flatnonzero(here[:n])
 
 
-class _State(dict):
-    """What the bytes read so far mean for those to come: next state and new tokens, by byte.
-
-    ``opened`` lists the places from which a token may still reach further: the node of the
-    bytes since, the token before that place, and by how many tokens the count there differs.
-    """
-
-    def __init__(self, merger: Merger, opened: tuple):
-        super().__init__()
-        self.merger, self.opened = merger, opened
-
-    def __missing__(self, byte: int) -> tuple[_State, int]:
-        following = self[byte] = self.merger.compile(self.opened, byte)
-        return following
-
-
 class Merger:
     """Counts the tokens of pieces by a transducer over their bytes.
 
     The tokens of every beginning of a piece follow from those of shorter beginnings: the
     last token is the one that stays apart from its neighbour when both are merged.
     ``merges`` lists pairs of tokens in the order in which they are merged.
+
+    A state stands for the places from which a token may still reach further: for each, the
+    node of the bytes since, the token before that place, and by how many tokens the count
+    there differs.  States are numbers and transitions pairs of numbers, so that nothing here
+    refers back to itself and all of it is freed with the last reference to the object.
     """
 
     def __init__(self, merges: list[tuple[bytes, bytes]]):
@@ -183,20 +171,22 @@ class Merger:
                     node, nodes = nodes, nodes + 1
                 self.tree[key] = (node, number if i == len(token) else ended)
         self.apart: dict[tuple[int, int], bool] = {}
-        self.states: dict[tuple, _State] = {}
+        self.states: dict[tuple, int] = {}
+        self.opened: list[tuple] = []
+        # By state and byte: the next state and the new tokens.
+        self.steps: dict[int, tuple[int, int]] = {}
         self.forget()
 
     def forget(self) -> None:
-        """Drop all compiled states; they refer to one another, so each is emptied."""
-        for state in self.states.values():
-            state.clear()
-        self.states.clear()
-        self.apart.clear()
-        self.first = self._state(((0, -1, 0),))
-
-    def _state(self, opened: tuple) -> _State:
+        """Drop all compiled states but the first."""
+        for compiled in (self.states, self.opened, self.steps, self.apart):
+            compiled.clear()
+        self._state(((0, -1, 0),))
+
+    def _state(self, opened: tuple) -> int:
         if opened not in self.states:
-            self.states[opened] = _State(self, opened)
+            self.states[opened] = len(self.opened)
+            self.opened.append(opened)
         return self.states[opened]
 
     def _stay_apart(self, left: int, right: int) -> bool:
@@ -212,10 +202,10 @@ class Merger:
                     return False
         return True
 
-    def compile(self, opened: tuple, byte: int) -> tuple[_State, int]:
+    def compile(self, state: int, byte: int) -> tuple[int, int]:
         """The transition of a state for a byte it has not met before."""
         last, count, still = -1, 0, []
-        for node, before, more in opened:
+        for node, before, more in self.opened[state]:
             following, token = self.tree.get(node << 8 | byte, (0, -1))
             if following:
                 still.append((following, before, more))
@@ -229,9 +219,12 @@ class Merger:
     def count(self, piece: bytes) -> int:
         if len(self.states) > REMEMBERED_STATES:
             self.forget()
-        state, total = self.first, 0
+        state, total, steps = 0, 0, self.steps
         for byte in piece:
-            state, more = state[byte]
+            key = state << 8 | byte
+            if (step := steps.get(key)) is None:
+                step = steps[key] = self.compile(state, byte)
+            state, more = step
             total += more
         return total
 
@@ -306,11 +299,7 @@ class TokenCounter:
         is_bound[piece_starts(kinds, self.splitter)] = is_bound[ends] = True
         bounds = np.flatnonzero(is_bound)
         count_of, pieces = self._count_of, pairwise([*bounds.tolist(), len(joined)])
-        # States live long; searching them for garbage again and again would take most of the time.
-        gc.disable()
         counts = np.fromiter((count_of(joined[a:b]) for a, b in pieces), np.int64, len(bounds))
-        gc.freeze()
-        gc.enable()
         at_end = np.searchsorted(bounds, ends)
         counts[at_end] = 0
         np.add.at(totals, owners, np.add.reduceat(counts, np.concatenate([[0], at_end[:-1] + 1])))

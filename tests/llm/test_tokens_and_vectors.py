@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import math
 import os
 import random
+import weakref
 from collections import Counter
 
 import pytest
@@ -176,3 +178,15 @@ def test_pieces_of_many_texts_are_not_held_at_once(monkeypatch):
     texts = ["a car " * 20_000, None, ""] * 30
     assert counter.count(texts).tolist() == counter.count(texts[:3]).tolist() * 30
     assert max(held) < 1_200_000
+
+
+def test_a_counter_is_freed_with_its_last_reference():
+    merger = token_counts.Merger([(b"a", b"b"), (b"ab", b"c")])
+    assert merger.count(b"abcabxabc") == 4
+    freed = weakref.ref(merger)
+    gc.disable()
+    try:
+        del merger
+        assert freed() is None
+    finally:
+        gc.enable()
