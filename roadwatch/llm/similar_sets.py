@@ -3,7 +3,7 @@
 Every set of a band is first compared with two others, which joins the copies of one
 original at little cost.  Then only sets of different groups are compared: all of them in a
 band of few sets, and in a crowded band all similar pairs are found exactly.  There each set
-is described by how it differs from the band's most typical one.  Two sets that are not both
+is described by how it differs from a typical one, which bands with sets in common share.  Two sets that are not both
 similar to that one can only be similar when they share about half of these differences, so
 sets that have merely a template in common never meet.
 """
@@ -23,7 +23,11 @@ FEW = 16
 # With two partners each, all sets of such a band have been compared.
 _SETTLED = 3
 # A set's sketch is this many 64-bit words, in which each member flips one bit.
-_WORDS = 4
+_WORDS = 8
+# So many frequent differences around a centre are tried last.
+_USUAL = 1_000
+# How often bands that have a set in common take over the more typical centre.
+_TURNS = 2
 # Products of sizes and similarities are rounded; a pair too many is compared, none is missed.
 _ROUNDING = 1e-6
 
@@ -64,41 +68,71 @@ def _is_near(least: float) -> Column:
     return common >= least * (F.col("size") + F.col("centre_size") - common)
 
 
+def _usual_members(sets: DataFrame) -> DataFrame:
+    """``centre, usual``: differences that many sets around a centre have, from rare to frequent.
+
+    They only say in which order differences are tried, so an eighth of the sets is counted and the list is bounded.
+    """
+    some = sets.where(F.pmod(F.xxhash64("id"), F.lit(8)) == 0).select("centre", F.explode("cells").alias("cell"))
+    often = some.groupBy("centre", "cell").agg(F.count("*").alias("n")).where("n > 1")
+    place = F.row_number().over(Window.partitionBy("centre").orderBy(F.desc("n"), "cell"))
+    first = often.withColumn("place", place).where(F.col("place") <= _USUAL)
+    return first.groupBy("centre").agg(F.sort_array(F.collect_list(F.struct("n", "cell"))).alias("usual")).select("centre", F.col("usual.cell").alias("usual"))
+
+
+def _sketch(cells: Column) -> Column:
+    """``_WORDS`` 64-bit words in which every member flips one bit."""
+    def word(i: int) -> Column:
+        def flipped(bits: Column, cell: Column) -> Column:
+            place = F.pmod(F.xxhash64(cell), F.lit(64 * _WORDS)).cast("int")
+            bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
+            return F.when(F.shiftright(place, 6) == i, bits.bitwiseXOR(bit)).otherwise(bits)
+
+        return F.aggregate(cells, F.lit(0).cast("bigint"), flipped)
+
+    return F.array(*map(word, range(_WORDS)))
+
+
 def _rare_members(sets: DataFrame, least: float) -> DataFrame:
     """The differences from their centre (``cell``) by which sets of different groups can meet.
 
     ``sets`` are those of ``_from_centres`` with their ``group``; sets without a centre (``id, group, cells``) differ
-    from an empty one.  Differences are ordered from rare to frequent; those that only one group has match nothing
-    and are only counted (``alone``).  Similar sets have at least half their summed ``excess`` in common, so the first
-    common difference leaves that many (``behind``) from it on in both.  Of two similar sets of different groups, one
-    at least is ``far`` from the centre; the other has the first common difference where it ``leads``.
+    from an empty one.  Differences are ordered, those that many sets have last.  Similar sets have at least half their
+    summed ``excess`` in common, so the first common difference leaves that many (``behind``) from it on in both, and
+    only the first differences of a set need to be looked at.  Of two similar sets of different groups, one at least is
+    ``far`` from the centre; the other has the first common difference where it ``leads``.
     """
     share = _tolerance(least)
     if "centre" not in sets.columns:
         sets = sets.withColumns({"centre": F.lit(0), "size": F.size("cells"), "centre_size": F.lit(0)})
     groups = sets.groupBy("centre", "group").agg(F.count("*").alias("n"))
-    mixed = groups.groupBy("centre").agg(F.max(F.struct("n", "group")).alias("largest"), F.count("*").alias("n")).where("n > 1")
+    mixed = groups.groupBy("centre").agg(F.max(F.struct("n", "group")).alias("largest"), F.count("*").alias("n")).where("n > 1").drop("n")
+    around = sets.join(mixed, "centre").join(_usual_members(sets.join(mixed, "centre", "left_semi")), "centre", "left")
+    usual = F.coalesce("usual", F.array().cast(sets.schema["cells"].dataType))
+    n_cells, excess = F.size("cells"), F.size("cells") - share * F.col("size")
+    enough = (excess + share * F.col("centre_size")) / 2 - _ROUNDING
+    at_least = excess - share / least * F.col("size") - _ROUNDING
+    n_first = F.floor(n_cells - F.when(_is_near(least), F.greatest(at_least, enough)).otherwise(at_least)).cast("int") + 1
+    ordered = F.concat(F.array_except(F.sort_array("cells"), usual), F.array_intersect(usual, "cells"))
     one = F.struct(
         "id", "group", "size", (F.col("group") == F.col("largest.group")).alias("in_largest"), (~_is_near(least)).alias("far"),
-        F.size("cells").alias("n_cells"), (F.size("cells") - share * F.col("size")).alias("excess"), (share * F.col("centre_size")).alias("room"))
-    members = sets.join(mixed, "centre").select("centre", one.alias("one"), "cells").select("centre", "one", F.explode("cells").alias("cell"))
+        n_cells.alias("n_cells"), excess.alias("excess"), enough.alias("enough"))
+    firsts = materialize(
+        around.select("centre", one.alias("one"), _sketch(F.col("cells")).alias("sketch"), F.slice(ordered, 1, F.greatest(n_first, F.lit(0))).alias("cells")),
+        "first-differences")
+    members = firsts.select("centre", "one", "sketch", F.posexplode("cells").alias("at", "cell"))
     shared = (
-        members.groupBy("centre", "cell").agg(F.count("*").alias("n"), F.min("one.group").alias("low"), F.max("one.group").alias("high"))
-        .where("low != high").select("centre", "cell", "n")
-    )
-    place = F.pmod(F.xxhash64("cell"), F.lit(64 * _WORDS)).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
-    words = [F.coalesce(F.bit_xor(F.when(F.shiftright(place, 6) == word, bit)), F.lit(0)) for word in range(_WORDS)]
-    ranked = members.join(shared, ["centre", "cell"]).groupBy("centre", "one").agg(
-        F.sort_array(F.collect_list(F.struct("n", "cell"))).alias("cells"), F.array(*words).alias("sketch"))
-    front = (
-        ranked.select("centre", "one.*", "sketch", (F.col("one.n_cells") - F.size("cells")).alias("alone"),
-                      F.size("cells").alias("n_shared"), F.posexplode("cells").alias("at", "rare"))
-        .withColumn("behind", F.col("n_shared") - F.col("at"))
-        .withColumn("leads", F.col("behind") >= (F.col("excess") + F.col("room")) / 2 - _ROUNDING)
-        .where((F.col("far") | F.col("leads")) & (F.col("behind") >= F.col("excess") - share / least * F.col("size") - _ROUNDING))
+        members.groupBy("centre", "cell").agg(F.min("one.group").alias("low"), F.max("one.group").alias("high"))
+        .where("low != high").select("centre", "cell")
     )
-    return materialize(front.select("centre", "rare.cell", "id", "group", "size", "in_largest", "far", "leads", "excess", "alone", "behind", "sketch"), "rare-members")
+    behind = F.col("one.n_cells") - F.col("at")
+    front = materialize(
+        members.join(shared, ["centre", "cell"], "left_semi").select(
+            "centre", "cell", "one.id", "one.group", "one.size", "one.in_largest", "one.far", (behind >= F.col("one.enough")).alias("leads"),
+            "one.excess", behind.alias("behind"), "sketch"),
+        "rare-members")
+    discard(firsts)
+    return front
 
 
 def _all_pairs(front: DataFrame, least: float) -> DataFrame:
@@ -109,7 +143,7 @@ def _all_pairs(front: DataFrame, least: float) -> DataFrame:
     """
     def meet(far: DataFrame, other: DataFrame) -> DataFrame:
         a, b = far.where("far").alias("a"), other.where("leads").alias("b")
-        differing = sum((F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(_WORDS)), F.col("a.alone") + F.col("b.alone"))
+        differing = sum(F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(_WORDS))
         return a.join(b, (F.col("a.centre") == F.col("b.centre")) & (F.col("a.cell") == F.col("b.cell")) & (F.col("a.group") != F.col("b.group"))
                       & (F.least("a.behind", "b.behind") >= (F.col("a.excess") + F.col("b.excess")) / 2 - _ROUNDING)
                       & (differing <= _tolerance(least) * (F.col("a.size") + F.col("b.size")) + _ROUNDING)
@@ -139,9 +173,15 @@ def _pairs_in_few(rows: DataFrame) -> DataFrame:
 
 
 def _with_centres(rows: DataFrame) -> DataFrame:
-    """``id, centre``: each set with the most typical one of each of its bands, which meets the most sets in all bands."""
-    met = rows.join(rows.groupBy("id").agg(F.sum("n").alias("met")), "id")
-    centres = met.groupBy("band").agg(F.max(F.struct("met", "id")).alias("centre"))
+    """``id, centre``: each set with a typical one for each of its bands, which meets the most sets in all bands.
+
+    Bands with a set in common take the more typical of their centres, so that most sets have only one.
+    """
+    met = rows.groupBy("id").agg(F.sum("n").alias("met")).select("id", F.struct("met", "id").alias("centre"))
+    for _ in range(_TURNS):
+        centres = rows.join(met, "id").groupBy("band").agg(F.max("centre").alias("centre"))
+        met = rows.join(centres, "band").groupBy("id").agg(F.max("centre").alias("centre"))
+    centres = rows.join(met, "id").groupBy("band").agg(F.max("centre").alias("centre"))
     return rows.join(centres, "band").select("id", F.col("centre.id").alias("centre")).distinct()
 
 

@@ -317,3 +317,27 @@ def test_distant_copies_of_one_original_are_not_compared_with_all_its_copies(spa
     expected |= {len(near) + i + at: len(near) + i for i in range(len(distant)) for at in (0, len(distant))}
     assert groups == expected
     assert sum(compared) <= 2 * len(rows)
+
+
+def test_overlapping_bands_share_a_centre(spark):
+    rows = [(i, band, 21) for band in range(3) for i in range(20 * band, 20 * band + 21)]
+    centred = similar_sets._with_centres(spark.createDataFrame(rows, "id bigint, band bigint, n bigint")).collect()
+    assert sorted(r.id for r in centred) == list(range(61))
+
+
+def test_first_differences_bring_all_similar_sets_together(spark):
+    rng = random.Random(5)
+    originals = [[*range(60), *rng.sample(range(100, 130), 12 + kind)] for kind in range(12)]
+    cells = {0: [*range(60)]} | {
+        i: sorted({*rng.sample(original := rng.choice(originals), len(original) - rng.randrange(6)), *rng.sample(range(1000, 9000), rng.randrange(6))})
+        for i in range(1, 150)}
+    sets = spark.createDataFrame(list(cells.items()), "id bigint, cells array<int>").cache()
+    apart = similar_sets._from_centres(sets.select("id", F.lit(0).cast("bigint").alias("centre")), sets).withColumn("group", F.col("id"))
+
+    def similar(a: int, b: int) -> bool:
+        common = len({*cells[a]} & {*cells[b]})
+        return common >= 0.8 * (len(cells[a]) + len(cells[b]) - common)
+
+    found = {(r.a, r.b) for r in similar_sets._all_pairs(similar_sets._rare_members(apart, 0.8), 0.8).collect()}
+    expected = {(a, b) for a in range(1, 150) for b in range(a + 1, 150) if similar(a, b) and not (similar(a, 0) and similar(b, 0))}
+    assert len(expected) > 100 and expected <= found
